@@ -1,0 +1,23 @@
+"""Joins with a checked broadcast side."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A side is only broadcast when it has at most this many rows.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with a side expected to be small.
+
+    The small side's size is counted first (one cheap job); it is broadcast only when it holds
+    at most ``max_rows`` rows, otherwise the join is left to the planner (shuffle join, with
+    adaptive skew handling). Broadcasting keeps a low-cardinality join key, such as a year,
+    from piling every row of one key into one reducer.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
