@@ -10,18 +10,22 @@ def _keyed(table: str, cols: str) -> str:
     return f"SELECT {_KEY.format(c='Entity')} AS entity, Year, {cols} FROM {table}"
 
 
-_WITH_FACTS = f"""
-WITH keys AS (
-  {' UNION '.join(f"SELECT {_KEY.format(c='Entity')} AS entity FROM {t}" for t in _FEEDS)}),
+def with_facts(prefix: str = "", suffix: str = "") -> str:
+    """CTEs ``dim``, ``fact_production`` and ``fact_consumption`` over the feed tables (named
+    ``<table><suffix>``), after the CTEs in ``prefix`` (which then ends with a comma)."""
+    t = {name: name + suffix for name in _FEEDS}
+    return f"""
+{prefix or 'WITH'} keys AS (
+  {' UNION '.join(f"SELECT {_KEY.format(c='Entity')} AS entity FROM {t[n]}" for n in _FEEDS)}),
 dim AS (SELECT sha1(entity) AS hash_key, entity FROM keys
         WHERE entity IS NOT NULL AND NOT regexp_matches(entity, '[0-9]')),
-s AS ({_keyed('country_solar_capacity', 'Solar_Capacity')}),
-p AS ({_keyed('country_production',
+s AS ({_keyed(t['country_solar_capacity'], 'Solar_Capacity')}),
+p AS ({_keyed(t['country_production'],
               'Electricity_from_wind, Electricity_from_hydro, Electricity_from_solar, '
               'Other_renewables_including_bioenergy')}),
-r AS ({_keyed('country_renewable_share', 'Renewables')}),
-c AS ({_keyed('country_consumption', 'Geo_Biomass_Other, Solar_Generation, Wind_Generation, Hydro_Generation')}),
-h AS ({_keyed('country_hydropower', 'Electricity_from_hydro')}),
+r AS ({_keyed(t['country_renewable_share'], 'Renewables')}),
+c AS ({_keyed(t['country_consumption'], 'Geo_Biomass_Other, Solar_Generation, Wind_Generation, Hydro_Generation')}),
+h AS ({_keyed(t['country_hydropower'], 'Electricity_from_hydro')}),
 fact_production AS (
   SELECT dim.hash_key, CAST(s.Year AS SMALLINT) AS year, sha1(dim.entity || '|' || CAST(s.Year AS VARCHAR)) AS diff_hash,
          s.Solar_Capacity AS solar_capacity, p.Electricity_from_wind AS electricity_from_wind,
@@ -40,6 +44,9 @@ fact_consumption AS (
            JOIN h ON h.entity = dim.entity AND h.Year = c.Year
   WHERE c.Year < 2100)"""
 
+
+_WITH_FACTS = with_facts()
+
 _PROD = ["solar_capacity", "electricity_from_wind", "electricity_from_hydro", "electricity_from_solar",
          "other_renewables_including_bioenergy", "renewables"]
 _CONS = ["electricity_from_hydro", "geo_biomass_other", "solar_generation", "wind_generation", "hydro_generation"]

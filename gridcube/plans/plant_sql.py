@@ -40,19 +40,21 @@ def _name_hub(clean: str) -> str:
       FROM {clean}) WHERE rn = 1"""
 
 
-def _with_hubs(coordinated: str = "name") -> str:
+def _with_hubs(coordinated: str = "name", prefix: str = "", tables: tuple[str, str, str] = (
+        "plant_real", "plant_reductions", "plant_coordinated")) -> str:
     coor = _name_hub("coor_clean") if coordinated == "name" else _hourly_hub("coor_clean")
     return f"""
-WITH real_clean AS ({_clean('plant_real', _REAL_HOUR)}),
-red_clean AS ({_clean('plant_reductions', _TRUNC_HOUR)}),
-coor_clean AS ({_clean('plant_coordinated', _TRUNC_HOUR)}),
+{prefix or 'WITH'} real_clean AS ({_clean(tables[0], _REAL_HOUR)}),
+red_clean AS ({_clean(tables[1], _TRUNC_HOUR)}),
+coor_clean AS ({_clean(tables[2], _TRUNC_HOUR)}),
 hub_real AS ({_hourly_hub('real_clean')}),
 hub_reductions AS ({_hourly_hub('red_clean')}),
 hub_coordinated AS ({coor})"""
 
 
-def _with_satellite(coordinated: str = "name") -> str:
-    return _with_hubs(coordinated) + """,
+def _with_satellite(coordinated: str = "name", prefix: str = "", tables: tuple[str, str, str] = (
+        "plant_real", "plant_reductions", "plant_coordinated")) -> str:
+    return _with_hubs(coordinated, prefix, tables) + """,
 rd AS (
   SELECT r.plant_name AS rn, r.value_date AS rdt, r.value AS rv,
          d.plant_name AS dn, d.value_date AS ddt, d.value AS dv
@@ -97,12 +99,13 @@ FROM flags"""
 SATELLITE_MEASURES_SQL = _with_satellite() + "\nSELECT * FROM satellite"
 
 
-def _rollup(label: str, scale: bool, coordinated: str = "name") -> str:
+def _rollup(label: str, scale: bool, coordinated: str = "name", prefix: str = "",
+            tables: tuple[str, str, str] = ("plant_real", "plant_reductions", "plant_coordinated")) -> str:
     means = ["coalesce(avg(plant_value), 0.0)", "coalesce(avg(reduction_value), 0.0)",
              "coalesce(avg(coordinated_value), 0.0)"]
     if scale:
         means = [_ROUND.format(x=m) for m in means]
-    return _with_satellite(coordinated) + f""",
+    return _with_satellite(coordinated, prefix, tables) + f""",
 grouped AS (
   SELECT hash_measure_key, {label} AS date_, {means[0]} AS avg_real, {means[1]} AS avg_reductions,
          {means[2]} AS avg_coordinated
@@ -125,8 +128,9 @@ ROLLUP_CALENDAR_DAILY_SQL = _rollup("CAST(record_date AS DATE)", False).replace(
     "SELECT hash_measure_key, date_, avg_real", "SELECT hash_measure_key, record_day, avg_real")
 
 
-def _deviation(coordinated: str) -> str:
-    daily = _rollup("record_date", False, coordinated).replace(" AS date_,", " AS record_date,").replace(
+def _deviation(coordinated: str, prefix: str = "", tables: tuple[str, str, str] = (
+        "plant_real", "plant_reductions", "plant_coordinated")) -> str:
+    daily = _rollup("record_date", False, coordinated, prefix, tables).replace(" AS date_,", " AS record_date,").replace(
         "SELECT hash_measure_key, date_, avg_real", "SELECT hash_measure_key, record_date, avg_real")
     return f"""
 SELECT hash_measure_key AS hash_link_key, record_date,
