@@ -165,3 +165,8 @@ SELECT hash_key, entity FROM dim
 UNION ALL
 SELECT sha1(entity), entity FROM new_keys
 WHERE entity IS NOT NULL AND NOT regexp_matches(entity, '[0-9]') AND entity NOT IN (SELECT entity FROM dim)"""
+
+DAILY_FULL_EXECUTION_SQL = f"""
+SELECT 'country' AS job, 'benchmark_gap' AS table_name, count(*) AS rows FROM ({COUNTRY_DAILY_REFRESH_SQL})
+UNION ALL
+SELECT 'plant', 'deviation', count(*) FROM ({PLANT_DAILY_REFRESH_SQL})"""
