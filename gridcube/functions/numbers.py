@@ -18,7 +18,7 @@ def parse_decimal_comma(c: Column | str, lenient: bool = True) -> Column:
     ``lenient=True`` gives NULL for anything that is not a plain decimal number ('', 's/i',
     '1.234,5'). ``lenient=False`` is a plain cast, which raises on such text under ANSI mode.
     """
-    text = F.translate(as_col(c), ",", ".")
+    text = F.replace(as_col(c), F.lit(","), F.lit("."))
     if not lenient:
         return text.cast("double")
     return F.when(text.rlike(PLAIN_DECIMAL), text.cast("double"))

@@ -36,7 +36,7 @@ from gridcube.operators.changes import greatest_value_by_key, latest_by_key
 from gridcube.operators.modeling import presence_link
 from gridcube.operators.quality import expect_or_drop
 from gridcube.operators.analytics import period_means
-from gridcube.sources.tables import PLANT_TABLES, read_table
+from gridcube.sources.tables import PLANT_TABLES, read_table, spread
 
 # Load time used by the reproducible reports; any instant after 2024-01-01 passes the rules.
 DEFAULT_RUN_TIME = dt.datetime(2025, 9, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -78,6 +78,8 @@ def clean_plant_rows(df: DataFrame, feed: str, run_time: dt.datetime | None = DE
 
     ``keep`` carries extra raw columns through (e.g. ``modification_date`` for sequencing).
     """
+    needed = ["Nombre", "Fecha", "valor", "file_path", "resource", *(["Hora"] if feed == "real" else [])]
+    df = spread(df.select(*dict.fromkeys([*needed, *keep])))
     return df.select(
         sha256_hex("Nombre").alias("hash_key"),
         hub_name("Nombre").alias("plant_name"),

@@ -35,6 +35,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when ``df`` has fewer partitions than the cluster has cores.
+
+    A table stored in one large row group is scanned by one task, which would then run all
+    row-wise work alone. Such input is hash-partitioned on its columns (deterministic, so a
+    retried task sees the same rows). Select the needed columns first: the hash reads every
+    column it is given. Input with enough splits, the normal case for large tables, is
+    returned unchanged, so no shuffle is added at scale. Streaming input is never touched.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *df.columns)
+
+
 def materialize(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
     """Write a batch result, replacing the previous one at ``path``.
 
