@@ -49,9 +49,17 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     return _files(spark.read.format("text").option("wholetext", True).load(path))
 
 
-def landing_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of new files below ``path`` (a folder or glob), oldest first, one row per file."""
+def landing_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                          max_file_age: str | None = None) -> DataFrame:
+    """Streaming read of new files below ``path`` (a folder or glob), oldest first, one row per file.
+
+    Spark's file source ignores a new file whose modification time is more than
+    ``max_file_age`` (default one week) older than the newest file already seen; raise it when
+    deliveries may carry much older file times.
+    """
     reader = spark.readStream.format("text").option("wholetext", True)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _files(reader.load(path))
