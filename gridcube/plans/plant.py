@@ -14,6 +14,7 @@ means the current time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,8 +114,14 @@ def hub_from_clean(clean: DataFrame, keyed: str = "hourly") -> DataFrame:
 
 def build_hub(raw: DataFrame, feed: str, keyed: str = "hourly",
               run_time: dt.datetime | None = DEFAULT_RUN_TIME, metrics_name: str | None = None) -> DataFrame:
-    """Raw feed rows -> cleaned, rule-checked, deduplicated hub."""
-    clean = expect_or_drop(clean_plant_rows(raw, feed, run_time), PLANT_RULES, metrics_name)
+    """Raw feed rows -> cleaned, rule-checked, deduplicated hub.
+
+    Rows in and failures per rule are observed under ``metrics_name`` (a fresh name by
+    default). Observing also keeps the rules above the cleaning step, so they test the
+    cleaned columns instead of recomputing hashes and names in the scan.
+    """
+    name = metrics_name or f"plant_rules_{feed}_{uuid.uuid4().hex[:8]}"
+    clean = expect_or_drop(clean_plant_rows(raw, feed, run_time), PLANT_RULES, name)
     return hub_from_clean(clean, keyed)
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gridcube.plans import country, plant
+from gridcube.plans import country, plant, plant_reports
 from tests.test_against_sql import CASES
 
 
@@ -31,7 +31,13 @@ def test_year_on_year_uses_one_window(spark, base):
 def test_hub_aggregates_before_the_shuffle(spark, base):
     text = _plan(plant.hub_real(spark, base))
     assert "partial_max" in text
-    assert "PushedFilters: [IsNotNull(Nombre)]" in text
+    # rules are checked on the cleaned columns, after the hashes are computed once
+    assert text.index("CollectMetrics") < text.index("sha2(")
+
+
+def test_filters_reach_the_scan(spark, base):
+    text = _plan(plant_reports.plant_name_forms(spark, base))
+    assert text.count("PushedFilters: [IsNotNull(Nombre)]") == 3
 
 
 def test_scans_read_only_needed_columns(spark, base):
