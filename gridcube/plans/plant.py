@@ -34,7 +34,7 @@ from gridcube.functions import (
     week_label,
 )
 from gridcube.operators.changes import greatest_value_by_key, latest_by_key
-from gridcube.operators.modeling import presence_link
+from gridcube.operators.modeling import align_outer, presence_link
 from gridcube.operators.quality import expect_or_drop
 from gridcube.operators.analytics import period_means
 from gridcube.sources.tables import PLANT_TABLES, read_table, spread
@@ -152,14 +152,6 @@ def link(real: DataFrame, reductions: DataFrame, coordinated: DataFrame,
     )
 
 
-def _side(hub: DataFrame, prefix: str) -> DataFrame:
-    # Distinct (name, hour, value) per hub, partitioned by (name, hour). Rows that differ only
-    # by source file collapse here, so the joins pair each value once and the satellite needs
-    # no distinct of its own; the partitioning is reused by the first join.
-    side = hub.select("plant_name", "value_date", "value").repartition("plant_name", "value_date").distinct()
-    return side.select(*[F.col(c).alias(f"{prefix}_{c}") for c in side.columns])
-
-
 def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) -> DataFrame:
     """Real, curtailment and coordinated values side by side per cleaned plant name and hour.
 
@@ -167,12 +159,7 @@ def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) ->
     of both; the result pairs with coordinated rows on the first non-NULL name and hour, again
     keeping unpaired rows. NULL never equals NULL. Identical rows are kept once.
     """
-    r, d, c = _side(real, "r"), _side(reductions, "d"), _side(coordinated, "c")
-    rd = r.join(d, (r.r_plant_name == d.d_plant_name) & (r.r_value_date == d.d_value_date), "full_outer")
-    rd = rd.select("*",
-                   F.coalesce("r_plant_name", "d_plant_name").alias("_name"),
-                   F.coalesce("r_value_date", "d_value_date").alias("_hour"))
-    rdc = rd.join(c, (rd._name == c.c_plant_name) & (rd._hour == c.c_value_date), "full_outer")
+    rdc = align_outer(real, reductions, coordinated, ["plant_name", "value_date"], ["value"], ("r", "d", "c"))
     names = [F.col("r_plant_name"), F.col("d_plant_name"), F.col("c_plant_name")]
     record_date = F.coalesce("r_value_date", "d_value_date", "c_value_date")
     return rdc.select(
