@@ -180,7 +180,7 @@ ROLLUP_COLUMNS = ["hash_measure_key", "date_", "avg_real", "avg_reductions", "av
                   "diff_real_coordinated"]
 
 
-def rollup(sat: DataFrame, period: str = "hour", scale: int | None = None) -> DataFrame:
+def rollup(sat: DataFrame, period: str = "hour", scale: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Mean values per hash_measure_key and period, with real minus coordinated.
 
     ``period``: ``hour`` (record_date itself), ``day`` (calendar day, ``record_day``),
@@ -200,12 +200,12 @@ def rollup(sat: DataFrame, period: str = "hour", scale: int | None = None) -> Da
         key, name = week_label("record_date", iso_year=True), "date_"
     else:
         raise ValueError(f"unknown period {period!r}")
-    means = period_means(sat, ["hash_measure_key", key.alias(name)], MEANS, fill=0.0, scale=scale)
+    means = period_means(sat, ["hash_measure_key", key.alias(name), *keep], MEANS, fill=0.0, scale=scale)
     return means.select("hash_measure_key", name, *MEANS,
-                        (F.col("avg_real") - F.col("avg_coordinated")).alias("diff_real_coordinated"))
+                        (F.col("avg_real") - F.col("avg_coordinated")).alias("diff_real_coordinated"), *keep)
 
 
-def deviation_report(daily: DataFrame, scale: int = 2) -> DataFrame:
+def deviation_report(daily: DataFrame, scale: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per measure key and hour: real minus coordinated, absolute and as a percentage of real."""
     diff = F.col("diff_real_coordinated")
     return daily.select(
@@ -213,6 +213,7 @@ def deviation_report(daily: DataFrame, scale: int = 2) -> DataFrame:
         "record_date",
         round_half_even(diff, scale).alias("value_"),
         safe_percentage(diff, F.col("avg_real"), scale).alias("value_percentage"),
+        *keep,
     )
 
 
