@@ -283,7 +283,7 @@ def rollup_weekly_iso_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deviation(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly real-vs-coordinated deviation per measure key, as the project defines it."""
+    """Hourly real-vs-coordinated deviation per measure key, over the name-keyed coordinated hub."""
     return deviation_report(rollup(satellite_measures(spark, base), "hour"))
 
 

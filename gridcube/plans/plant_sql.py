@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the plant reports, over views named like the feed tables.
 
-Each statement states the contract of one report plainly, without the plan choices of the
+Each statement states the definition of one report plainly, without the plan choices of the
 Spark code (for instance, the satellite here keeps every hub row and removes identical rows
 at the end), so comparing the two checks those choices. The load time is the default
 reproducible run time, 2025-09-01 00:00:00 UTC.
