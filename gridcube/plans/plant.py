@@ -66,6 +66,16 @@ def load_time(run_time: dt.datetime | None) -> Column:
     return F.lit(run_time).cast("timestamp")
 
 
+def load_day(run_time: dt.datetime | None) -> Column:
+    """The UTC calendar date of the load time, whatever the session time zone."""
+    if run_time is None:
+        local = F.current_timestamp().cast("timestamp_ntz")
+        return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local))
+    if run_time.tzinfo is None:
+        run_time = run_time.replace(tzinfo=dt.timezone.utc)
+    return F.lit(run_time.astimezone(dt.timezone.utc).date())
+
+
 def reading_hour(df: DataFrame, feed: str) -> Column:
     """The hour a row reports on: day plus ``Hora`` for the real feed, ``Fecha`` truncated otherwise."""
     if feed == "real":
@@ -147,7 +157,7 @@ def link(real: DataFrame, reductions: DataFrame, coordinated: DataFrame,
                             "plant_name")
     return present.select(
         "plant_key", "reductions_key", "coordinated_key",
-        F.to_date(load_time(run_time)).alias("record_date"),
+        load_day(run_time).alias("record_date"),
         link_key("coordinated_key", "plant_key", "reductions_key").alias("hash_key"),
     )
 
