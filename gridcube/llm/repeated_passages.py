@@ -3,9 +3,9 @@
 Suffixes start only at minimisers: words whose run of ``RUN`` words has the smallest hash within
 some ``WINDOW`` of neighbours. The choice depends on the text alone, so a passage gets the same
 suffixes wherever it stands, and one of them lies near its start. Suffixes whose first words occur
-once are dropped. The others are sorted over the whole cluster by the words that follow, each is
-compared with its neighbours from other documents, and the match is extended to the left and right.
-Long matches come out whole because the windows of successive suffixes overlap.
+in one document only are dropped. The others are sorted over the whole cluster by the words that
+follow, neighbours that begin alike are compared, and matches are extended to the left and right.
+Long matches come out whole because those of successive suffixes overlap.
 
 The sort spreads the suffixes of a very common passage over many tasks; only the rows at the edge
 of a task's range are compared once more, together.
@@ -24,6 +24,8 @@ from . import words
 from .storage import stored, table
 
 RUN = 5
+#: Suffixes compared at a time.
+CHUNK = 50_000
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -93,51 +95,69 @@ CONTEXT = "start long, right binary, left binary, row long, word int, id long"
 ORDER = ["start", "right", "left", "row", "word"]
 
 
-def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of each pair of rows."""
-    same = (a == b) & (a != 0)
-    return np.where(same.all(axis=1), a.shape[1], same.argmin(axis=1))
+def _chained(symbols: np.ndarray) -> np.ndarray:
+    """Hashes of the first 0, 1, 2, ... symbols of each row; 0 where the text has ended."""
+    out = np.ones((symbols.shape[1] + 1, len(symbols)), dtype=np.uint64)
+    for i, column in enumerate(symbols.T):
+        out[i + 1] = np.where((column == 0) | (out[i] == 0), 0, words.mix(out[i] * np.uint64(65537) + column))
+    return out
 
 
-def _neighbours(order: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each suffix of ``order`` with the nearest one before and after it that is of another document."""
-    own = rows[order]
-    edge = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]]))
-    run = np.repeat(np.arange(len(edge) - 1), np.diff(edge))
-    for other in (edge[run] - 1, edge[run + 1]):
-        inside = (other >= 0) & (other < len(order))
-        yield order[inside], order[other[inside]]
+def _extend(start: np.ndarray, right: np.ndarray, left: np.ndarray, rows: np.ndarray, ids: np.ndarray):
+    """Extend matching suffixes; returns words gained to the left and right (-1: no match), and the other id.
 
-
-def _match(window: int, prefix: int, min_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = [b for b in batches if len(b)]
-        if not part:
-            return
-        part = pa.Table.from_batches(part).combine_chunks()
-        n, width = len(part), window - 1
+    A long enough passage around a suffix begins 0, 1, 2, ... words before it. For each of these
+    beginnings the suffixes are sorted by the passage, and equal neighbours from different
+    documents match. All beginnings together give the whole match on both sides.
+    """
+    n, width = len(start), right.shape[1]
+    less, more, match = np.full(n, -1), np.full(n, -1), np.full(n, np.iinfo(np.int64).max)
+    before, after = _chained(left), _chained(right)
+    for back in range(width + 1):
+        here = np.flatnonzero((before[back] != 0) & (after[width - back] != 0))
+        passage = words.mix(start[here].view(np.uint64) ^ before[back][here]) + after[width - back][here]
+        order = np.argsort(passage)
+        here, passage = here[order], passage[order]
+        first = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]])[:len(here)])
+        if not len(first):
+            continue
+        size = np.diff(np.append(first, len(here)))
+        several = np.repeat(np.minimum.reduceat(rows[here], first) != np.maximum.reduceat(rows[here], first), size)
+        low, high = (np.repeat(pick.reduceat(ids[here], first), size) for pick in (np.minimum, np.maximum))
+        own, low, high = here[several], low[several], high[several]
+        less[own] = back
+        more[own] = np.maximum(more[own], width - back)
+        match[own] = np.minimum(match[own], np.where(low == ids[own], high, low))
+    return less, more, match
+
+
+def _match(window: int, prefix: int):
+    def spans(part: pa.Table) -> pa.RecordBatch:
         start, rows, word, ids = (part[c].to_numpy() for c in ("start", "row", "word", "id"))
-        right, left = (np.frombuffer(b"".join(part[c].to_pylist()), dtype=np.uint16).reshape(n, width)
+        right, left = (np.frombuffer(b"".join(part[c].to_pylist()), dtype=np.uint16).reshape(len(part), window - 1)
                        for c in ("right", "left"))
-        more, less, match = np.full(n, -1), np.full(n, -1), np.full(n, np.iinfo(np.int64).max)
-        by_left = np.lexsort([*left.T[:4][::-1], start])
-        for order in (np.arange(n), by_left):
-            for a, b in _neighbours(order, rows):
-                same = start[a] == start[b]
-                a, b = a[same], b[same]
-                for i in range(0, len(a), 1 << 16):
-                    x, y = a[i:i + (1 << 16)], b[i:i + (1 << 16)]
-                    after, before = _shared(right[x], right[y]), _shared(left[x], left[y])
-                    long = after + before + prefix >= min_words
-                    x, y = x[long], y[long]
-                    more[x], less[x] = np.maximum(more[x], after[long]), np.maximum(less[x], before[long])
-                    match[x] = np.minimum(match[x], ids[y])
+        less, more, match = _extend(start, right, left, rows, ids)
         found = np.flatnonzero(more >= 0)
         columns = [rows[found], ids[found], word[found] - less[found], word[found] + prefix + more[found], match[found]]
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [*(pa.array(c.astype(np.int64)) for c in columns), pa.nulls(len(found), _EDGE)], _SPAN_NAMES)
-        edges = part.take(pa.array(sorted({0, 1, n - 2, n - 1} & set(range(n))))).to_pylist()
-        yield pa.RecordBatch.from_arrays([*[pa.nulls(len(edges), pa.int64())] * 5, pa.array(edges, _EDGE)], _SPAN_NAMES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, edges = None, []
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([batch])
+            edges = edges or rows.slice(0, 2).to_pylist()
+            held = rows if held is None else pa.concat_tables([held, rows])
+            last = int(np.searchsorted(held["start"].to_numpy(), held["start"][-1].as_py()))
+            if last >= CHUNK:  # suffixes that begin alike stay together
+                yield spans(held.slice(0, last))
+                held = held.slice(last)
+        if held is not None:
+            yield spans(held)
+            edges += held.slice(max(0, len(held) - 2)).to_pylist()
+            yield pa.RecordBatch.from_arrays([*[pa.nulls(len(edges), pa.int64())] * 5, pa.array(edges, _EDGE)], _SPAN_NAMES)
     return run
 
 
@@ -167,7 +187,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     contexts = rows.join(chosen, "row").select("row", "id", "text", "words") \
         .mapInArrow(_contexts(window, prefix), CONTEXT)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    match = _match(window, prefix, min_words)
+    match = _match(window, prefix)
     spans = stored(contexts.repartitionByRange(tasks, *ORDER).sortWithinPartitions(*ORDER).mapInArrow(match, SPAN), "spans")
     at_edges = spans.where("edge IS NOT NULL").select("edge.*").repartition(1).sortWithinPartitions(*ORDER)
     spans = spans.unionByName(at_edges.mapInArrow(match, SPAN)).where("edge IS NULL")
