@@ -222,7 +222,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.min("id").alias("id"), F.min_by("signature", "id").alias("signature")), "sets")
 
     keys = sets.select("id", "signature").mapInArrow(_index_keys, "key long, id long")
-    buckets = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # stored, so that the join below reads both sides from plain exchanges and a hot key can be split
+    buckets = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = stored(keys.join(buckets, "key").join(sets.select("id", "n_shingles", "signature"), "id"), "buckets")
     texts = stored(rows.join(members.select("id").distinct(), "id").dropDuplicates(["id"]), "texts")
 
@@ -238,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     large = members.where(F.col("n") > SMALL).join(merged, "id", "left") \
         .withColumn("component", F.coalesce("component", "id"))
     split = large.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    apart = _tiles(large.join(split.select("key"), "key")).mapInArrow(_compare(similarity, True), "u long, v long")
+    apart = _tiles(large.join(stored(split.select("key"), "buckets"), "key")).mapInArrow(_compare(similarity, True), "u long, v long")
     merged = components(stored(confirmed(apart), "links").unionByName(
         merged.select(F.col("id").alias("u"), F.col("component").alias("v"))))
 
