@@ -12,9 +12,9 @@ threshold; groups are the connected components of those links.
     within that distance meet under at least one key.
 4.  Documents that share a key are compared on whole signatures, in tiles of bounded size. From a
     large bucket only a spanning forest of the closest pairs goes on to the check on full sets.
-5.  When those links have merged, only pairs of large buckets that still lie in different
-    components are compared again, all of them. So no link that could join two groups is left out,
-    and a large group of near copies never becomes all of its pairs.
+5.  When those links have merged, the documents of large buckets that still hold several components
+    meet again with their texts, and all pairs of different components are checked within the tile.
+    So no link that could join two groups is left out, and a group never becomes rows of its pairs.
 
 A pair at a similarity of exactly 0.75 exceeds the signature distances with a probability of
 about 1 in 50,000; closer pairs far less often. Every link is confirmed on the full sets.
@@ -106,9 +106,38 @@ def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.argmax(np.stack(meet, axis=1), axis=1)
 
 
-def _compare(similarity: float, merged: bool):
-    """Pairs of a bucket's tile that may be similar; ``merged``: only between components, each pair once."""
-    allowed = allowed_distance(similarity)
+def _similar(texts: list, p: np.ndarray, q: np.ndarray, similarity: float, shingle_words: int) -> np.ndarray:
+    """Which pairs of positions in ``texts`` have similar enough shingle sets; ``p`` is sorted."""
+    used, place = np.unique(np.concatenate([p, q]), return_inverse=True)
+    p, q = place[:len(p)], place[len(p):]
+    sets = []
+    for _, part in words.slices(pa.array([texts[i] for i in used], pa.binary())):
+        hashes, at = words.shingles(*words.word_hashes(part), shingle_words)
+        sets += [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:])]
+    size = np.array([len(s) for s in sets], dtype=np.int64)
+    first = np.cumsum(size) - size
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    both, own = np.empty(len(p), dtype=np.int64), np.zeros(len(shingle), dtype=np.int64)
+    for i in np.unique(p):
+        mine = shingle[first[i]:first[i] + size[i]]
+        own[mine] = 1
+        pairs = slice(*np.searchsorted(p, [i, i + 1]))
+        for a in range(pairs.start, pairs.stop, 256):
+            others = q[a:min(a + 256, pairs.stop)]
+            begin = np.cumsum(size[others]) - size[others]
+            at = np.arange(size[others].sum()) + np.repeat(first[others] - begin, size[others])
+            both[a:a + len(others)] = np.add.reduceat(own[shingle[at]], begin)
+        own[mine] = 0
+    return 10000 * both >= round(similarity * 10000) * (size[p] + size[q] - both)
+
+
+def _compare(similarity: float, shingle_words: int, merged: bool):
+    """Pairs of each tile that may be similar.
+
+    ``merged``: rows have texts, and the result is a spanning forest of the confirmed links between
+    different components; a pair counts only under the first key that it shares.
+    """
+    allowed, limit = allowed_distance(similarity), 0 if merged else SMALL
 
     def likely(s, size, p, q):
         ok = np.minimum(size[p], size[q]) >= similarity * np.maximum(size[p], size[q]) - 1e-6
@@ -132,7 +161,10 @@ def _compare(similarity: float, merged: bool):
         p, q, distance = map(np.concatenate, zip(*found))
         if merged:
             mine = _first_shared(s[p], s[q]) == rows["key"][0].as_py() >> 16 * (CHUNK - 1)
-            return p[mine], q[mine]
+            p, q, distance = p[mine], q[mine], distance[mine]
+            if len(p):
+                sure = _similar(rows["text"].to_pylist(), p, q, similarity, shingle_words)
+                p, q, distance = p[sure], q[sure], distance[sure]
         return _forest(p, q, distance, len(s))
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
@@ -141,7 +173,7 @@ def _compare(similarity: float, merged: bool):
         edge = np.flatnonzero(np.concatenate([[True], (code[:, 1:] != code[:, :-1]).any(axis=0), [True]]))
         length = np.diff(edge)
         out = []
-        small = np.repeat(length <= SMALL, length)
+        small = np.repeat(length <= limit, length)
         if small.any():
             own = rows.filter(pa.array(small))
             s = np.frombuffer(b"".join(own["signature"].to_pylist()), dtype=np.uint16).reshape(-1, SYMBOLS)
@@ -150,7 +182,7 @@ def _compare(similarity: float, merged: bool):
                 p = np.flatnonzero(tile_of[lag:] == tile_of[:-lag])
                 p, q, _ = likely(s, size, p, p + lag)
                 out.append((at[p], at[q]))
-        for k in np.flatnonzero(length > SMALL):
+        for k in np.flatnonzero(length > limit):
             p, q = tile(rows.slice(edge[k], length[k]))
             out.append((ids[edge[k] + p], ids[edge[k] + q]))
         a, b = map(np.concatenate, zip(*out))
@@ -194,13 +226,13 @@ def _confirm(similarity: float, shingle_words: int):
     return run
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, *more: str) -> DataFrame:
     """Deal the members of large buckets over tiles, so that every pair of members meets in one."""
     parts = F.ceil(F.col("n") / TILE).cast("int")
     return (members.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
             .select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                    "part", "id", "n_shingles", "signature", "component")
+                    "part", "id", "n_shingles", "signature", "component", *more)
             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
 
 
@@ -232,15 +264,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pairs.distinct().join(sides[0], "u").join(sides[1], "v").select("u", "v", "text_u", "text_v") \
             .mapInArrow(_confirm(similarity, shingle_words), "u long, v long")
 
-    close = _tiles(members.withColumn("component", F.col("id"))).mapInArrow(_compare(similarity, False), "u long, v long")
+    close = _tiles(members.withColumn("component", F.col("id"))).mapInArrow(_compare(similarity, shingle_words, False), "u long, v long")
     links = stored(confirmed(close), "links")
     merged = components(links)
 
     large = members.where(F.col("n") > SMALL).join(merged, "id", "left") \
         .withColumn("component", F.coalesce("component", "id"))
     split = large.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    apart = _tiles(large.join(stored(split.select("key"), "buckets"), "key")).mapInArrow(_compare(similarity, True), "u long, v long")
-    merged = components(stored(confirmed(apart), "links").unionByName(
+    apart = large.join(stored(split.select("key"), "buckets"), "key").join(texts, "id") \
+        .withColumn("text", F.col("text").cast("binary"))
+    apart = _tiles(apart, "text").mapInArrow(_compare(similarity, shingle_words, True), "u long, v long")
+    merged = components(stored(apart, "links").unionByName(
         merged.select(F.col("id").alias("u"), F.col("component").alias("v"))))
 
     group = sets.select(*same, F.col("id").alias("lowest")).join(
