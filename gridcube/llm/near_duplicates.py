@@ -293,5 +293,5 @@ def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Pipeline stage: one document of each near-duplicate group stays."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = near_duplicate_groups(docs).where("kept").select(F.col("id").alias("kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
