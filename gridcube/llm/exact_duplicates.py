@@ -1,6 +1,6 @@
 """Exact duplicates by a tree merge of sorted digest runs.
 
-Each input partition is a run of text digests. In every round the runs of ``WAYS`` neighbours are
+Each input partition is sorted into a run of different text digests. In every round the runs of ``WAYS`` neighbours are
 merged: rows of those neighbours are exchanged by digest, sorted, and equal digests next to each
 other collapse into one entry that keeps the leading identifier and the number of copies. Each
 round also cuts the digests into ``WAYS`` times more ranges, so the work stays spread over all
@@ -63,6 +63,7 @@ def merge_runs(entries: DataFrame, runs: int, keep: str = "smallest") -> DataFra
     """Merge sorted digest runs, ``WAYS`` at a time, until one entry per text is left."""
     lead = F.asc if keep == "smallest" else F.desc
     ranges = 1
+    entries = entries.sortWithinPartitions("node", "digest", "n_bytes", lead("id"), "row").mapInArrow(_collapse, ENTRY)
     while True:
         tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         entries = entries.withColumn("node", (F.col("node") / WAYS).cast("int")) \

@@ -182,8 +182,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .where("id IS NOT NULL AND text IS NOT NULL").withColumn("row", F.xxhash64("id", "text"))
     suffixes = stored(rows.select("row", "text").mapInArrow(
         _suffixes(window, prefix), "row long, word int, start long"), "suffixes")
-    shared = suffixes.groupBy("start").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a <> b")
-    chosen = suffixes.join(shared.select("start"), "start").groupBy("row").agg(F.collect_set("word").alias("words"))
+    # stored, so that the join below reads both sides from plain exchanges and a hot passage can be split
+    shared = stored(suffixes.groupBy("start").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a <> b")
+                    .select("start"), "shared")
+    chosen = suffixes.join(shared, "start").groupBy("row").agg(F.collect_set("word").alias("words"))
     contexts = rows.join(chosen, "row").select("row", "id", "text", "words") \
         .mapInArrow(_contexts(window, prefix), CONTEXT)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

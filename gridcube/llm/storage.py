@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcube.session import new_run_dir
-from gridcube.sources.tables import table_path
+from gridcube.sources.tables import read_table
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -21,4 +21,4 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A named Parquet table below ``base``."""
-    return spark.read.parquet(table_path(base, name))
+    return read_table(spark, base, name)
