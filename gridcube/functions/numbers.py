@@ -9,7 +9,7 @@ from gridcube.functions._util import as_col
 
 # A plain decimal number once commas have become dots: optional minus, digits, then
 # optionally a dot and any digits ("12." is accepted, "1.234.5" and "1e3" are not).
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]*)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]*)?\z"
 
 
 def parse_decimal_comma(c: Column | str, lenient: bool = True) -> Column:

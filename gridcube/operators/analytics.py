@@ -26,13 +26,6 @@ def period_means(df: DataFrame, keys: list[str | Column], measures: dict[str, st
     return df.groupBy(*keys).agg(*aggs)
 
 
-def deviation(df: DataFrame, actual: str, planned: str, scale: int = 2) -> tuple[Column, Column]:
-    """Absolute ``actual - planned`` rounded half to even, and the same as a rounded percentage
-    of ``actual`` (0.0 when ``actual`` is 0 or NULL)."""
-    diff = F.col(actual) - F.col(planned)
-    return round_half_even(diff, scale), safe_percentage(diff, F.col(actual), scale)
-
-
 def lag_difference(df: DataFrame, partition_by: list[str], order_by: list[str | Column],
                    columns: dict[str, str]) -> DataFrame:
     """Add ``value - previous row's value`` within each partition for every column.

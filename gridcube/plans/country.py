@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from gridcube.functions import match_key, sha1_key
 from gridcube.operators.analytics import lag_difference
-from gridcube.operators.joins import join_small
 from gridcube.operators.quality import conform, duplicate_keys, expect_or_drop, null_counts, orphan_keys, rule_failures
-from gridcube.sources.tables import COUNTRY_TABLES, read_table
+from gridcube.sources.tables import COUNTRY_TABLES, read_table, stored
 
 # Quality rules: the dimension drops names with digits (and NULL names); facts drop years
 # from 2100 on.
@@ -122,7 +121,7 @@ def benchmark_gap(fact_df: DataFrame, focus: str = FOCUS_ENTITY, benchmarks: dic
     """Renewable share of ``focus`` minus that of each benchmark, for years all report."""
     out = renewables_of(fact_df, focus, "_focus")
     for label, name in benchmarks.items():
-        out = join_small(out, renewables_of(fact_df, name, f"_{label}"), "year")
+        out = out.join(renewables_of(fact_df, name, f"_{label}"), "year")
     return out.select(F.col("year").cast("smallint").alias("year"),
                       *[(F.col("_focus") - F.col(f"_{label}")).alias(f"chile_vs_{label}") for label in benchmarks])
 
@@ -131,7 +130,7 @@ def benchmark_gap_all(fact_df: DataFrame, dim: DataFrame) -> DataFrame:
     """Every entity's renewable share minus South America's and the World's, per year."""
     out = fact_df.select("hash_key", "year", "renewables")
     for label, name in (("south_america", "South America"), ("world", "World")):
-        out = join_small(out, renewables_of(fact_df, name, f"_{label}"), "year")
+        out = out.join(renewables_of(fact_df, name, f"_{label}"), "year")
     out = out.join(dim.select("hash_key", "entity"), "hash_key")
     return out.select("hash_key", "entity", "year",
                       (F.col("renewables") - F.col("_south_america")).alias("vs_south_america"),
@@ -229,19 +228,19 @@ def gold_orphans(yoy: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
 
 
 def dimension_country(spark: SparkSession, base: str) -> DataFrame:
-    return dimension(list(country_feeds(spark, base).values()))
+    return stored(dimension(list(country_feeds(spark, base).values())), "dimension_country", ["hash_key"])
 
 
 def fact_production(spark: SparkSession, base: str) -> DataFrame:
-    return facts(spark, base)["production"]
+    return stored(facts(spark, base)["production"], "fact_production", ["hash_key"])
 
 
 def fact_consumption(spark: SparkSession, base: str) -> DataFrame:
-    return facts(spark, base)["consumption"]
+    return stored(facts(spark, base)["consumption"], "fact_consumption", ["hash_key"])
 
 
 def yoy_production(spark: SparkSession, base: str) -> DataFrame:
-    return year_on_year(fact_production(spark, base), PRODUCTION_MEASURES)
+    return stored(year_on_year(fact_production(spark, base), PRODUCTION_MEASURES), "yoy_production")
 
 
 def yoy_consumption(spark: SparkSession, base: str) -> DataFrame:
@@ -249,7 +248,7 @@ def yoy_consumption(spark: SparkSession, base: str) -> DataFrame:
 
 
 def chile_benchmark_gap(spark: SparkSession, base: str) -> DataFrame:
-    return benchmark_gap(fact_production(spark, base))
+    return stored(benchmark_gap(fact_production(spark, base)), "benchmark_gap")
 
 
 def all_benchmark_gaps(spark: SparkSession, base: str) -> DataFrame:

@@ -37,7 +37,7 @@ from gridcube.operators.changes import greatest_value_by_key, latest_by_key
 from gridcube.operators.modeling import align_outer, presence_link
 from gridcube.operators.quality import expect_or_drop
 from gridcube.operators.analytics import period_means
-from gridcube.sources.tables import PLANT_TABLES, read_table, spread
+from gridcube.sources.tables import PLANT_TABLES, read_table, stored
 
 # Load time used by the reproducible reports; any instant after 2024-01-01 passes the rules.
 DEFAULT_RUN_TIME = dt.datetime(2025, 9, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -90,7 +90,7 @@ def clean_plant_rows(df: DataFrame, feed: str, run_time: dt.datetime | None = DE
     ``keep`` carries extra raw columns through (e.g. ``modification_date`` for sequencing).
     """
     needed = ["Nombre", "Fecha", "valor", "file_path", "resource", *(["Hora"] if feed == "real" else [])]
-    df = spread(df.select(*dict.fromkeys([*needed, *keep])))
+    df = df.select(*dict.fromkeys([*needed, *keep]))
     return df.select(
         sha256_hex("Nombre").alias("hash_key"),
         hub_name("Nombre").alias("plant_name"),
@@ -239,49 +239,49 @@ def deviation_by_plant(sat: DataFrame, scale: int = 2) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Whole-table entry points over a folder of feed tables
+# Whole-table entry points over a folder of feed tables. Tables of the model are stored, then read back.
 
 
 def hub_real(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
-    return build_hub(read_table(spark, base, PLANT_TABLES["real"]), "real", "hourly", run_time)
+    return stored(build_hub(read_table(spark, base, PLANT_TABLES["real"]), "real", "hourly", run_time), "hub_real")
 
 
 def hub_reductions(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
-    return build_hub(read_table(spark, base, PLANT_TABLES["reductions"]), "reductions", "hourly", run_time)
+    return stored(build_hub(read_table(spark, base, PLANT_TABLES["reductions"]), "reductions", "hourly", run_time), "hub_reductions")
 
 
 def hub_coordinated(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
     """Coordinated hub keyed on the name hash alone: one row per spelling survives."""
-    return build_hub(read_table(spark, base, PLANT_TABLES["coordinated"]), "coordinated", "name", run_time)
+    return stored(build_hub(read_table(spark, base, PLANT_TABLES["coordinated"]), "coordinated", "name", run_time), "hub_coordinated")
 
 
 def hub_coordinated_hourly(spark: SparkSession, base: str,
                            run_time: dt.datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
     """Coordinated hub keyed like the others, so each plant keeps its hourly series."""
-    return build_hub(read_table(spark, base, PLANT_TABLES["coordinated"]), "coordinated", "hourly", run_time)
+    return stored(build_hub(read_table(spark, base, PLANT_TABLES["coordinated"]), "coordinated", "hourly", run_time), "hub_coordinated_hourly")
 
 
 def link_sources(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
     h = hubs(spark, base, run_time)
-    return link(h["real"], h["reductions"], h["coordinated"], run_time)
+    return stored(link(h["real"], h["reductions"], h["coordinated"], run_time), "link_sources")
 
 
 def satellite_measures(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME,
                        coordinated_keyed: str = "name") -> DataFrame:
     h = hubs(spark, base, run_time, coordinated_keyed)
-    return satellite(h["real"], h["reductions"], h["coordinated"])
+    return stored(satellite(h["real"], h["reductions"], h["coordinated"]), "satellite_measures")
 
 
 def rollup_monthly(spark: SparkSession, base: str) -> DataFrame:
-    return rollup(satellite_measures(spark, base), "month")
+    return stored(rollup(satellite_measures(spark, base), "month"), "rollup_monthly")
 
 
 def rollup_daily(spark: SparkSession, base: str) -> DataFrame:
-    return rollup(satellite_measures(spark, base), "hour")
+    return stored(rollup(satellite_measures(spark, base), "hour"), "rollup_daily")
 
 
 def rollup_weekly(spark: SparkSession, base: str) -> DataFrame:
-    return rollup(satellite_measures(spark, base), "week", scale=2)
+    return stored(rollup(satellite_measures(spark, base), "week", scale=2), "rollup_weekly")
 
 
 def rollup_calendar_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -294,7 +294,7 @@ def rollup_weekly_iso_year(spark: SparkSession, base: str) -> DataFrame:
 
 def deviation(spark: SparkSession, base: str) -> DataFrame:
     """Hourly real-vs-coordinated deviation per measure key, over the name-keyed coordinated hub."""
-    return deviation_report(rollup(satellite_measures(spark, base), "hour"))
+    return stored(deviation_report(rollup(satellite_measures(spark, base), "hour")), "deviation_report")
 
 
 def plant_deviation_hourly(spark: SparkSession, base: str) -> DataFrame:

@@ -50,16 +50,13 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def landing_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                          max_file_age: str | None = None) -> DataFrame:
+                          max_file_age: str = "36500d") -> DataFrame:
     """Streaming read of new files below ``path`` (a folder or glob), oldest first, one row per file.
 
-    Spark's file source ignores a new file whose modification time is more than
-    ``max_file_age`` (default one week) older than the newest file already seen; raise it when
-    deliveries may carry much older file times.
+    Late files count whatever their modification time: Spark's file source would skip files more
+    than ``max_file_age`` older than the newest one seen, so by default that is a century.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _files(reader.load(path))
@@ -120,7 +117,7 @@ def data_lines(files: DataFrame, quoted: bool) -> DataFrame:
     return lines(files, quoted).where((F.col("line_number") > 1) & (F.col("line") != ""))
 
 
-_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?\z"
 
 
 def parse_date_time(text: Column) -> Column:

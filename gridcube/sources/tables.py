@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcube.session import new_run_dir
+
 PLANT_TABLES = {
     "real": "plant_real",
     "reductions": "plant_reductions",
@@ -22,34 +22,21 @@ COUNTRY_TABLES = {
 }
 
 
-def table_path(base: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store Spark reads ``path`` from."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def table_path(spark: SparkSession, base: str, name: str) -> str:
     """``<base>/<name>.parquet`` when it exists, else ``<base>/<name>``."""
     candidate = f"{base.rstrip('/')}/{name}.parquet"
-    if "://" in base and not base.startswith("file:"):
-        return candidate
-    return candidate if os.path.exists(candidate.replace("file:", "")) else f"{base.rstrip('/')}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{base.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Batch read of a stored table."""
-    return spark.read.parquet(table_path(base, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when ``df`` has fewer partitions than the cluster has cores.
-
-    A table stored in one large row group is scanned by one task, which would then run all
-    row-wise work alone. Such input is hash-partitioned on its columns (deterministic, so a
-    retried task sees the same rows). Select the needed columns first: the hash reads every
-    column it is given. Input with enough splits, the normal case for large tables, is
-    returned unchanged, so no shuffle is added at scale. Streaming input is never touched.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *df.columns)
+    return spark.read.parquet(table_path(spark, base, name))
 
 
 def materialize(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
@@ -63,6 +50,13 @@ def materialize(df: DataFrame, path: str, cluster_by: list[str] | None = None) -
     df.write.mode("overwrite").parquet(path)
 
 
+def stored(df: DataFrame, name: str, cluster_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` to a new folder below the shared folder and return it read back."""
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    materialize(df, path, cluster_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in a repeatable order: every column ascending, NULLs first.
 
