@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import words
-from .storage import stored, table
+from .storage import table
 
 THRESHOLD = 0.3
 HEAD = 5
