@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcube.functions.periods import round_half_even, safe_percentage
+from gridcube.functions.periods import round_half_even
 
 
 def period_means(df: DataFrame, keys: list[str | Column], measures: dict[str, str], fill: float | None = 0.0,
