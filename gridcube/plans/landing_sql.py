@@ -134,7 +134,7 @@ _HUB_COLS = "hash_key, plant_name, value_date, value, load_date, record_source,
 
 
 def _merge(feed: str, hub: str) -> str:
-    table = {"real": "plant_real", "coordinated": "plant_coordinated"}[feed]
+    table = f"plant_{feed}"
     hour = _REAL_HOUR if feed == "real" else _TRUNC_HOUR
     fecha = "CAST(Fecha AS DATE)" if feed == "real" else "Fecha"
     hora = "Hora, " if feed == "real" else ""
@@ -155,6 +155,7 @@ UNION ALL SELECT {_HUB_COLS} FROM new_rows"""
 
 
 HUB_REAL_MERGE_SQL = _merge("real", "hourly")
+HUB_REDUCTIONS_MERGE_SQL = _merge("reductions", "hourly")
 HUB_COORDINATED_MERGE_SQL = _merge("coordinated", "name")
 
 DIMENSION_COUNTRY_MERGE_SQL = with_facts() + f""",

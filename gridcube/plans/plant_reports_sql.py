@@ -46,6 +46,13 @@ FROM (SELECT resource, {hour} AS h,
              epoch(modification_date) - epoch(CAST({hour} AS TIMESTAMP) AT TIME ZONE 'UTC') AS lag FROM {table})
 WHERE h IS NOT NULL GROUP BY 1, 2, 3""" for feed, (table, hour) in _FEEDS.items())
 
+LATE_ARRIVAL_BY_FILE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{feed}' AS feed, file_path, count(h) AS rows, count(*) FILTER (WHERE lag > 40 * 86400) AS late_rows,
+       min(h) FILTER (WHERE lag > 40 * 86400) AS oldest_late_hour
+FROM (SELECT file_path, {hour} AS h,
+             epoch(modification_date) - epoch(CAST({hour} AS TIMESTAMP) AT TIME ZONE 'UTC') AS lag FROM {table})
+GROUP BY 1, 2""" for feed, (table, hour) in _FEEDS.items())
+
 PLANT_QUARANTINE_SQL = "\nUNION ALL\n".join(f"""
 SELECT * FROM (SELECT '{feed}' AS feed, Nombre, valor, file_path,
   CASE WHEN Nombre IS NULL THEN 'null_name' WHEN ({hour}) IS NULL THEN 'bad_hour'
