@@ -47,6 +47,13 @@ PRODUCTION_PARTS = [("solar_capacity", ["Solar_Capacity"]),
                                     "Other_renewables_including_bioenergy"]),
                     ("renewable_share", ["Renewables"])]
 
+# Indicators of the yearly panel: for each feed, its columns and their names in the panel.
+PANEL_PARTS = {
+    "hydropower": {"Electricity_from_hydro": "hydropower_consumption"},
+    **{feed: {c: c.lower() for c in columns}
+       for feed, columns in (CONSUMPTION_PARTS[0], *PRODUCTION_PARTS)},
+}
+
 # Entities compared in the benchmark report, by name; their keys are derived, not stored.
 FOCUS_ENTITY = "Chile"
 BENCHMARKS = {"latam": "South America", "world": "World"}
@@ -95,15 +102,34 @@ def fact(dim: DataFrame, parts: list[tuple[DataFrame, list[str]]], ddl: str,
     return conform(out, ddl)
 
 
-def facts(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    feeds = country_feeds(spark, base)
-    dim = dimension(list(feeds.values()))
+def facts(feeds: dict[str, DataFrame], dim: DataFrame) -> dict[str, DataFrame]:
     return {
         "consumption": fact(dim, [(feeds[f], m) for f, m in CONSUMPTION_PARTS], FACT_CONSUMPTION_DDL),
         "production": fact(dim, [(feeds[f], m) for f, m in PRODUCTION_PARTS], FACT_PRODUCTION_DDL),
     }
 
 
+def year_panel(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
+    """One row per dimension entity and year found in any feed, every indicator side by side.
+
+    In each feed the latest delivered row of an entity and year counts, whole (its NULLs
+    included), so re-delivered rows don't multiply. Rows without a year, or from 2100 on, are
+    left out.
+    """
+    latest = []
+    for name, columns in PANEL_PARTS.items():
+        rows = feeds[name].select(match_key("Entity").alias("entity"), F.col("Year").alias("year"),
+                                  "modification_date", "file_path",
+                                  *[F.col(c).alias(out) for c, out in columns.items()])
+        winner = F.max(F.struct("modification_date", "file_path", *columns.values())).alias("_w")
+        latest.append(rows.where(F.col("year") < 2100).groupBy("entity", "year").agg(winner)
+                      .select("entity", "year", *[f"_w.{out}" for out in columns.values()]))
+    measures = [out for columns in PANEL_PARTS.values() for out in columns.values()]
+    side_by_side = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), latest)
+    panel = side_by_side.groupBy("entity", "year").agg(*[F.max(m).alias(m) for m in measures])
+    return panel.join(dim, "entity").select("hash_key", "entity", F.col("year").cast("smallint").alias("year"), *measures)
+
+
 def year_on_year(fact_df: DataFrame, measures: list[str]) -> DataFrame:
     """Each measure minus its value on the previous row of the same key, rows ordered by year,
     diff_hash and the measures (NULLs first). All measures share one window."""
@@ -231,12 +257,18 @@ def dimension_country(spark: SparkSession, base: str) -> DataFrame:
     return stored(dimension(list(country_feeds(spark, base).values())), "dimension_country", ["hash_key"])
 
 
+def dimension_and_facts(spark: SparkSession, base: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The stored dimension and the two facts joined from it."""
+    dim = dimension_country(spark, base)
+    return dim, facts(country_feeds(spark, base), dim)
+
+
 def fact_production(spark: SparkSession, base: str) -> DataFrame:
-    return stored(facts(spark, base)["production"], "fact_production", ["hash_key"])
+    return stored(dimension_and_facts(spark, base)[1]["production"], "fact_production", ["hash_key"])
 
 
 def fact_consumption(spark: SparkSession, base: str) -> DataFrame:
-    return stored(facts(spark, base)["consumption"], "fact_consumption", ["hash_key"])
+    return stored(dimension_and_facts(spark, base)[1]["consumption"], "fact_consumption", ["hash_key"])
 
 
 def yoy_production(spark: SparkSession, base: str) -> DataFrame:
@@ -252,10 +284,8 @@ def chile_benchmark_gap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def all_benchmark_gaps(spark: SparkSession, base: str) -> DataFrame:
-    feeds = country_feeds(spark, base)
-    dim = dimension(list(feeds.values()))
-    prod = fact(dim, [(feeds[f], m) for f, m in PRODUCTION_PARTS], FACT_PRODUCTION_DDL)
-    return benchmark_gap_all(prod, dim)
+    dim, named_facts = dimension_and_facts(spark, base)
+    return benchmark_gap_all(named_facts["production"], dim)
 
 
 def chile_series(spark: SparkSession, base: str) -> DataFrame:
@@ -263,9 +293,12 @@ def chile_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_year_gaps(spark: SparkSession, base: str) -> DataFrame:
-    feeds = country_feeds(spark, base)
-    dim = dimension(list(feeds.values()))
-    return year_gaps(facts(spark, base), dim)
+    dim, named_facts = dimension_and_facts(spark, base)
+    return year_gaps(named_facts, dim)
+
+
+def country_year_panel(spark: SparkSession, base: str) -> DataFrame:
+    return stored(year_panel(country_feeds(spark, base), dimension_country(spark, base)), "country_year_panel")
 
 
 def entity_spellings(spark: SparkSession, base: str) -> DataFrame:
@@ -282,11 +315,11 @@ def country_rule_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
-    return fact_duplicates(facts(spark, base))
+    return fact_duplicates(dimension_and_facts(spark, base)[1])
 
 
 def gold_orphan_keys(spark: SparkSession, base: str) -> DataFrame:
-    f = facts(spark, base)
+    dim, f = dimension_and_facts(spark, base)
     yoy = {"gold_increase_consumption": year_on_year(f["consumption"], CONSUMPTION_MEASURES),
            "gold_increase_production": year_on_year(f["production"], PRODUCTION_MEASURES)}
-    return gold_orphans(yoy, dimension_country(spark, base))
+    return gold_orphans(yoy, dim)

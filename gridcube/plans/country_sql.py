@@ -152,3 +152,33 @@ WHERE hash_key IS NULL OR hash_key NOT IN (SELECT hash_key FROM dim) GROUP BY ha
 UNION ALL
 SELECT 'gold_increase_production', hash_key, count(*) FROM fact_production
 WHERE hash_key IS NULL OR hash_key NOT IN (SELECT hash_key FROM dim) GROUP BY hash_key"""
+
+
+def _latest(table: str, columns: dict[str, str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["modification_date", "file_path", *columns])
+    return f"""(
+  SELECT {_KEY.format(c='Entity')} AS entity, Year AS year,
+         {', '.join(f'{c} AS {out}' for c, out in columns.items())}
+  FROM {table} WHERE Year < 2100
+  QUALIFY row_number() OVER (PARTITION BY {_KEY.format(c='Entity')}, Year ORDER BY {order}) = 1)"""
+
+
+_PANEL_COLUMNS = {
+    "country_hydropower": {"Electricity_from_hydro": "hydropower_consumption"},
+    "country_consumption": {c: c.lower() for c in [
+        "Geo_Biomass_Other", "Solar_Generation", "Wind_Generation", "Hydro_Generation"]},
+    "country_solar_capacity": {"Solar_Capacity": "solar_capacity"},
+    "country_production": {c: c.lower() for c in [
+        "Electricity_from_wind", "Electricity_from_hydro", "Electricity_from_solar",
+        "Other_renewables_including_bioenergy"]},
+    "country_renewable_share": {"Renewables": "renewables"},
+}
+
+COUNTRY_YEAR_PANEL_SQL = with_facts() + f""",
+years AS ({' UNION '.join(f"SELECT {_KEY.format(c='Entity')} AS entity, Year AS year FROM {t} WHERE Year < 2100"
+                          for t in _PANEL_COLUMNS)})
+SELECT dim.hash_key, dim.entity, CAST(years.year AS SMALLINT) AS year,
+       {', '.join(out for columns in _PANEL_COLUMNS.values() for out in columns.values())}
+FROM years JOIN dim ON dim.entity = years.entity
+""" + "\n".join(f"LEFT JOIN {_latest(t, columns)} {t}_latest ON {t}_latest.entity = years.entity "
+                f"AND {t}_latest.year = years.year" for t, columns in _PANEL_COLUMNS.items())

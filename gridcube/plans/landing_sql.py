@@ -7,7 +7,17 @@ fields are matched as quoted or plain fields followed by a comma.
 """
 
 from gridcube.plans.country_sql import with_facts
-from gridcube.plans.plant_sql import _REAL_HOUR, _TRUNC_HOUR, _clean, _deviation, _hourly_hub, _name_hub
+from gridcube.plans.plant_sql import (
+    _MONTH,
+    _REAL_HOUR,
+    _TRUNC_HOUR,
+    ROLLUP_MONTHLY_SQL,
+    _clean,
+    _deviation,
+    _hourly_hub,
+    _name_hub,
+    _rollup,
+)
 
 DELIVERY_TIME_SQL = "TIMESTAMPTZ '2025-09-02 00:00:00+00'"
 BOM = "\ufeff"
@@ -171,3 +181,17 @@ DAILY_FULL_EXECUTION_SQL = f"""
 SELECT 'country' AS job, 'benchmark_gap' AS table_name, count(*) AS rows FROM ({COUNTRY_DAILY_REFRESH_SQL})
 UNION ALL
 SELECT 'plant', 'deviation', count(*) FROM ({PLANT_DAILY_REFRESH_SQL})"""
+
+DELIVERY_PREVIEW_SQL = f"""
+WITH old AS ({ROLLUP_MONTHLY_SQL}),
+new AS ({_rollup(_MONTH, False, "name", _PLANT_APPENDED,
+                 ("plant_real_all", "plant_reductions_all", "plant_coordinated_all"))}),
+both_sides AS (
+  SELECT hash_measure_key, date_,
+         CASE WHEN old.avg_real IS NULL THEN 'new' WHEN new.avg_real IS NULL THEN 'removed' ELSE 'changed' END AS change,
+         old.avg_real AS old_avg_real, new.avg_real AS new_avg_real,
+         old.avg_reductions AS old_avg_reductions, new.avg_reductions AS new_avg_reductions,
+         old.avg_coordinated AS old_avg_coordinated, new.avg_coordinated AS new_avg_coordinated
+  FROM old FULL OUTER JOIN new USING (hash_measure_key, date_))
+SELECT * FROM both_sides WHERE change <> 'changed' OR abs(new_avg_real - old_avg_real) >= 0.01
+  OR abs(new_avg_reductions - old_avg_reductions) >= 0.01 OR abs(new_avg_coordinated - old_avg_coordinated) >= 0.01"""

@@ -150,6 +150,14 @@ def hubs(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_
     }
 
 
+def known_names(raw: DataFrame, run_time: dt.datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
+    """The plant names a feed's hub holds, from its distinct spellings alone."""
+    names = raw.select("Nombre").distinct().select(
+        sha256_hex("Nombre").alias("hash_key"), hub_name("Nombre").alias("plant_name"),
+        load_time(run_time).alias("load_date"))
+    return expect_or_drop(names, PLANT_RULES).select("plant_name")
+
+
 def link(real: DataFrame, reductions: DataFrame, coordinated: DataFrame,
          run_time: dt.datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
     """One row per cleaned plant name found in any hub, showing which hubs know it."""
@@ -262,8 +270,8 @@ def hub_coordinated_hourly(spark: SparkSession, base: str,
 
 
 def link_sources(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
-    h = hubs(spark, base, run_time)
-    return stored(link(h["real"], h["reductions"], h["coordinated"], run_time), "link_sources")
+    names = {feed: known_names(df, run_time) for feed, df in plant_feeds(spark, base).items()}
+    return stored(link(names["real"], names["reductions"], names["coordinated"], run_time), "link_sources")
 
 
 def satellite_measures(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME,
