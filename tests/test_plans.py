@@ -17,19 +17,21 @@ def base():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-def test_alignment_uses_equi_joins(spark, base):
-    text = _plan(plant.satellite_measures(spark, base))
-    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
-    assert text.count("SortMergeJoin") + text.count("BroadcastHashJoin") + text.count("ShuffledHashJoin") >= 2
+def test_hubs_are_aligned_without_joins(spark, base):
+    hubs = plant.hubs(spark, base)
+    text = _plan(plant.rollup(plant.satellite(hubs["real"], hubs["reductions"], hubs["coordinated"]), "hour"))
+    assert "Join" not in text and "CartesianProduct" not in text
+    assert 1 <= text.count("Exchange hashpartitioning") <= 6
 
 
 def test_year_on_year_uses_one_window(spark, base):
-    text = _plan(country.yoy_production(spark, base))
+    fact = country.dimension_and_facts(spark, base)[1]["production"]
+    text = _plan(country.year_on_year(fact, country.PRODUCTION_MEASURES))
     assert text.count("Window [") == 1
 
 
 def test_hub_aggregates_before_the_shuffle(spark, base):
-    text = _plan(plant.hub_real(spark, base))
+    text = _plan(plant.build_hub(plant.plant_feeds(spark, base)["real"], "real"))
     assert "partial_max" in text
     # rules are checked on the cleaned columns, after the hashes are computed once
     assert text.index("CollectMetrics") < text.index("sha2(")
@@ -41,7 +43,7 @@ def test_filters_reach_the_scan(spark, base):
 
 
 def test_scans_read_only_needed_columns(spark, base):
-    text = _plan(country.chile_series(spark, base))
+    text = _plan(country.entity_series(country.dimension_and_facts(spark, base)[1]["production"]))
     assert "ReadSchema: struct<Entity:string,Year:int,Renewables:double>" in text
     assert "modification_date" not in text.split("ReadSchema")[1].split("\n")[0]
 
