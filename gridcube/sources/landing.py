@@ -211,12 +211,15 @@ def bad_lines(files: DataFrame) -> DataFrame:
 TYPE_CANDIDATES = ["int", "bigint", "double", "date", "timestamp"]
 
 
-def _reads_as(kind: str, v: Column) -> Column:
+def read_as(kind: str, value: Column) -> Column:
+    """The text ``value`` as a type of ``TYPE_CANDIDATES`` or string; NULL where it can't be read so."""
+    if kind == "string":
+        return value
     if kind == "date":
-        return F.try_to_date(v, "yyyy-MM-dd").isNotNull()
+        return F.try_to_date(value, "yyyy-MM-dd")
     if kind == "timestamp":
-        return F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    return v.try_cast(kind).isNotNull()
+        return F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss"))
+    return value.try_cast(kind)
 
 
 def infer_types(files: DataFrame) -> DataFrame:
@@ -232,7 +235,7 @@ def infer_types(files: DataFrame) -> DataFrame:
         values = values.select("folder", "column_name", F.nullif(F.get("fields", F.col("_i")), F.lit("")).alias("v"))
         values = values.where(F.col("v").isNotNull())
         checks = values.groupBy("folder", "column_name").agg(
-            *[F.bool_and(_reads_as(k, F.col("v"))).alias(f"_{k}") for k in TYPE_CANDIDATES])
+            *[F.bool_and(read_as(k, F.col("v")).isNotNull()).alias(f"_{k}") for k in TYPE_CANDIDATES])
         parts.append(counts.join(checks, ["folder", "column_name"], "left"))
     out = parts[0].unionByName(parts[1])
     inferred = F.lit("string")
