@@ -13,6 +13,8 @@ field may contain the separator but not a line break.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -130,8 +132,20 @@ def parse_date_time(text: Column) -> Column:
     return F.when(ok, ts)
 
 
-def plant_bronze_rows(files: DataFrame) -> DataFrame:
-    """Bronze rows of the plant files among ``files``: one per non-empty data line."""
+def other_columns(files: DataFrame, known: list[str]) -> list[Column]:
+    """Text columns for the header names of ``files`` besides ``known``, to add to their bronze rows.
+
+    Names that differ only in case are one column, under the first of them in sorting order. The names are gathered on the driver: there are
+    as many as the headers have, whatever the number of files.
+    """
+    names = file_headers(files).select(F.explode("header").alias("name")).where("name <> ''")
+    spellings = names.groupBy(F.lower("name").alias("key")).agg(F.sort_array(F.collect_set("name")).alias("names")) \
+        .where(~F.col("key").isin([k.lower() for k in known])).orderBy("key")
+    return [F.coalesce(*map(field, row.names)).alias(row.names[0]) for row in spellings.collect()]
+
+
+def plant_bronze_rows(files: DataFrame, others: Sequence[Column] = ()) -> DataFrame:
+    """Bronze rows of the plant files among ``files``: one per non-empty data line, with any ``other_columns``."""
     plant = files.where(is_plant_file(F.col("file_path")))
     parsed = data_lines(plant, quoted=False)
     folder = F.regexp_extract("file_path", PLANT_PATH, 2)
@@ -146,11 +160,13 @@ def plant_bronze_rows(files: DataFrame) -> DataFrame:
         F.regexp_extract("file_path", PLANT_PATH, 1).alias("resource"),
         "modification_date",
         "file_path",
+        *others,
     )
 
 
-def country_bronze_rows(files: DataFrame) -> DataFrame:
-    """Bronze rows of the country files among ``files``; measures as doubles whatever their form."""
+def country_bronze_rows(files: DataFrame, others: Sequence[Column] = ()) -> DataFrame:
+    """Bronze rows of the country files among ``files``, with any ``other_columns``; measures as doubles
+    whatever their form."""
     country = files.where(is_country_file(F.col("file_path")))
     parsed = data_lines(country, quoted=True)
     return parsed.select(
@@ -162,6 +178,7 @@ def country_bronze_rows(files: DataFrame) -> DataFrame:
         field("Source_note").alias("Source_note"),
         "modification_date",
         "file_path",
+        *others,
     )
 
 

@@ -59,29 +59,29 @@ def rows(frame: pd.DataFrame, digits: int = 9) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, x if isinstance(x, float) else 0.0, str(x)) for x in r))
 
 
-def assert_same(spark_df, base: str, sql: str, digits: int = 9, rounded_tolerance: float = 1e-6,
-                abs_tolerance: float = 0.0) -> None:
+def assert_same(spark_df, base: str, sql: str, digits: int = 9, tolerance: float = 1e-6,
+                rounded: frozenset[str] = frozenset()) -> None:
     """Compare row multisets; columns must match by name and order.
 
-    ``abs_tolerance`` admits values rounded to the other neighbour of a midpoint (0.01 for
-    two-decimal rounding), which the rounded reports allow.
+    Sums taken in another order can put a mean on the other side of a midpoint. So values of the
+    ``rounded`` columns, which have two decimals, may differ by 0.01 in one row of a thousand.
     """
     expected = duckdb_frame(base, sql)
     actual = spark_df.toPandas()
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     a, e = rows(actual, digits), rows(expected, digits)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    if rounded_tolerance:
-        bad = [(x, y) for x, y in zip(a, e) if not _close(x, y, rounded_tolerance, abs_tolerance)]
-    else:
-        bad = [(x, y) for x, y in zip(a, e) if x != y]
+    exact, slack = [0.0] * len(expected.columns), [0.01 * (c in rounded) for c in expected.columns]
+    other = [(x, y) for x, y in zip(a, e) if not _close(x, y, tolerance, exact)]
+    bad = [(x, y) for x, y in other if not _close(x, y, tolerance, slack)]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
+    assert len(other) <= max(1, len(e) // 1000), f"{len(other)} rows rounded otherwise, first: {other[:3]}"
 
 
-def _close(x: tuple, y: tuple, tol: float, abs_tol: float = 0.0) -> bool:
-    for u, v in zip(x, y):
+def _close(x: tuple, y: tuple, tolerance: float, slack: list[float]) -> bool:
+    for u, v, more in zip(x, y, slack):
         if isinstance(u, float) and isinstance(v, float):
-            if abs(u - v) > max(tol * max(1.0, abs(u), abs(v)), abs_tol + 1e-9):
+            if abs(u - v) > max(tolerance * max(1.0, abs(u), abs(v)), more + 1e-9):
                 return False
         elif u != v:
             return False

@@ -92,6 +92,16 @@ def test_batch_ingest_adds_each_file_once(spark):
     assert read_bronze(spark, out).count() == 5
 
 
+def test_later_files_add_columns(spark):
+    out = tempfile.mkdtemp(prefix="bronze-")
+    later = [("/land/solar/real/d.csv", T2, "Nombre;Tension;valor\nF;220;1\n"),
+             ("/land/solar/real/e.csv", T2, "Nombre;TENSION;valor\nG;110;1\n")]
+    ingest_files(spark, files(spark), "plant", out)
+    ingest_files(spark, spark.createDataFrame(FILES + later, FILES_SCHEMA), "plant", out)
+    rows = dict(map(tuple, read_bronze(spark, out).select("Nombre", "Tension").collect()))
+    assert rows == {"Peña 1": None, "B": None, "C": None, "D": None, "E": None, "F": "220", "G": "110"}
+
+
 def _write(root, path, stamp, content):
     target = root + path
     os.makedirs(os.path.dirname(target), exist_ok=True)
