@@ -5,6 +5,10 @@ each length goes to the driver. Shortest-pack-first places the lengths there, lo
 goes to the open packs that are shortest so far, many at once, by splitting pattern counts. The
 patterns are then joined back by rank: the n-th piece of a length takes the n-th place that the
 patterns hold for that length.
+
+Documents that have an order, such as that of a mixture of sources, are packed stretch by stretch:
+the pieces of some successive turns share their sequences, and the sequences follow the turns. Each
+stretch is of bounded size and has its own histogram, so nothing about them goes to the driver.
 """
 
 from __future__ import annotations
@@ -21,10 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .mixing import mix_sources
 from .storage import stored, table
 
 TOKENIZER = "word_bpe_49k.json"
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, run int, rank long"
+#: Turns of a mixture that are packed together: a few megabytes of text.
+STRETCH = 64
 
 
 class WordTokens(dict):
@@ -160,6 +167,57 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                                     "sequence_id long, offset long")
 
 
+def _pack_stretch(capacity: int):
+    """Pack the pieces of one stretch; sequences are numbered from 0.
+
+    Packs are made by length, and sources differ in length. Steps of the golden ratio deal the packs of
+    every length evenly over the stretch, so no source comes first in it.
+    """
+    def run(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([(c, "ascending") for c in ("turn", "place", "id", "start")])
+        length = pieces["length"].to_numpy()
+        order = np.argsort(length, kind="stable")
+        lengths, first, counts = np.unique(length[order], return_index=True, return_counts=True)
+        rank = np.empty(len(length), dtype=np.int64)
+        rank[order] = np.arange(len(length)) - np.repeat(first, counts)
+        places = _places(shortest_pack_first(dict(zip(lengths.tolist(), counts.tolist())), capacity))
+        row = places[np.searchsorted(places[:, 0] << 44 | places[:, 1], length << 44 | rank, side="right") - 1]
+        pack = row[:, 2] + rank - row[:, 1]
+        dealt = np.argsort(np.argsort(np.arange(pack.max() + 1) * (5 ** 0.5 - 1) / 2 % 1))
+        return pieces.select(["stretch", "id", "start", "length", "ids_crc32", "doc_tokens"]) \
+            .append_column("sequence", pa.array(dealt[pack])) \
+            .append_column("offset", pa.array(row[:, 3]))
+    return run
+
+
+def pack_in_turn(docs: DataFrame, turns: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
+                 id_col: str = "doc_id", text_col: str = "text", stretch: int = STRETCH) -> DataFrame:
+    """Like ``pack_documents``, with sequences numbered in the order of ``turns`` (``id, turn, place``).
+
+    Documents share a sequence only within ``stretch`` successive turns, so any longer part of the
+    result holds the sources in the proportions of those turns. Documents of one id take its first turn.
+    """
+    pieces = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
+        .mapInArrow(_pieces(tokenizer, capacity, end_id), PIECES).drop("run", "rank")
+    first = turns.groupBy(F.col("id").cast("long").alias("_id")).agg(F.min(F.struct("turn", "place")).alias("_turn"))
+    packed = stored(
+        pieces.join(first, F.col("id").eqNullSafe(F.col("_id"))).select(*pieces.columns, "_turn.turn", "_turn.place")
+        .withColumn("stretch", F.floor(F.col("turn") / stretch)).groupBy("stretch").applyInArrow(
+            _pack_stretch(capacity), "stretch long, id long, start long, length long, ids_crc32 long, "
+                                     "doc_tokens long, sequence long, offset long"), "packed")
+    # sequences before each stretch: summed within groups of stretches, then over the groups
+    counts = packed.groupBy("stretch").agg((F.max("sequence") + 1).alias("n")) \
+        .withColumn("part", F.floor(F.col("stretch") / 4096))
+    until = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("part").agg(F.sum("n").alias("n")) \
+        .select("part", F.coalesce(F.sum("n").over(until), F.lit(0)).alias("earlier"))
+    inside = Window.partitionBy("part").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.withColumn("before", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(parts, "part") \
+        .select("stretch", (F.col("before") + F.col("earlier")).alias("before"))
+    return packed.join(before, "stretch").select(
+        "id", "start", "length", "ids_crc32", "doc_tokens", (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")
+
+
 def document_sequences(spark: SparkSession, base: str) -> DataFrame:
     """The ``documents`` table packed into sequences of 2048 tokens."""
     return pack_documents(table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)) \
@@ -167,5 +225,9 @@ def document_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pack_kept_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Pipeline stage: pack what is left into training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)).withColumnRenamed("id", "doc_id")
+    """Pipeline stage: pack what is left into training sequences, in the order of the mixture.
+
+    A table read back has lost the order of its rows, so the turns are worked out again; they depend on the rows alone.
+    """
+    return pack_in_turn(docs, mix_sources(docs), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)) \
+        .withColumnRenamed("id", "doc_id")

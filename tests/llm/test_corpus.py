@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from gridcube.llm.mixing import mix_sources, order_by_mixture, plan
-from gridcube.llm.packing import TOKENIZER, pack_documents, shortest_pack_first
+from gridcube.llm.packing import TOKENIZER, pack_documents, pack_kept_documents, shortest_pack_first
 from gridcube.llm.quality import score_quality, text_statistics, train_quality
 from gridcube.llm.sharding import assign_shards, even_tree
 from gridcube.llm.toxicity import score_toxicity, train_toxicity
@@ -53,6 +53,31 @@ def test_packing_places_every_token_once(spark, tokenizer):
     assert max(used.values()) <= 512 and sum(used.values()) > 0.97 * 512 * len(used)
 
 
+def test_packed_sequences_follow_the_mixture(spark):
+    rng = random.Random(6)
+    some = text(rng, 15000).split()
+    data = ODD[:3] + [(i, " ".join(rng.choices(some, k=15000 if i % 200 == 0 else 75)), "long" if i % 200 == 0 else "short", None, 1)
+                      for i in range(10, 20000)]
+    source = {d: s for d, _, s, *_ in data}
+    pieces = pack_kept_documents(spark, spark.createDataFrame(data, SCHEMA).repartition(7), "").collect()
+    assert {p["doc_id"] for p in pieces} == set(source)
+    assert all(sum(p["length"] for p in own) == own[0]["doc_tokens"]
+               for d in (0, 11, 200, 400) for own in [[p for p in pieces if p["doc_id"] == d]])
+    used = Counter()
+    for p in sorted(pieces, key=lambda p: p["offset"]):
+        assert used[p["sequence_id"]] == p["offset"]
+        used[p["sequence_id"]] += p["length"]
+    assert sorted(used) == list(range(len(used))) and max(used.values()) <= 2048
+    assert sum(used.values()) > 0.97 * 2048 * len(used)
+    tenth = len(used) // 10
+    total = Counter()
+    for p in pieces:
+        total[p["sequence_id"] // tenth, source[p["doc_id"]]] += p["length"]
+    # both sources are about equally large and so have equal shares up to where one of them ends
+    for part in range(8):
+        assert 0.3 < total[part, "long"] / (total[part, "long"] + total[part, "short"]) < 0.7
+
+
 def test_shortest_pack_first_uses_the_whole_histogram():
     rng = random.Random(4)
     histogram = {rng.randrange(1, 101): rng.randrange(1, 50) for _ in range(30)}
