@@ -9,7 +9,8 @@ threshold; groups are the connected components of those links.
 3.  The first ``CHUNKS * CHUNK`` symbols are split into chunks. If two signatures differ in fewer
     than ``2 * CHUNKS`` of them, some chunk has at most one error (pigeonhole). Each chunk is
     therefore indexed once for every symbol that may be wrong, by the other symbols: all pairs
-    within that distance meet under at least one key.
+    within that distance meet under at least one key. This holds for the distance on the indexed
+    symbols only; the distance on all ``SYMBOLS`` is a later filter on the pairs that met.
 4.  Documents that share a key are compared on whole signatures, in tiles of bounded size. From a
     large bucket only a spanning forest of the closest pairs goes on to the check on full sets.
 5.  When those links have merged, the documents of large buckets that still hold several components
