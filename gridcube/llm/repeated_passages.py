@@ -7,8 +7,10 @@ in one document only are dropped. The others are sorted over the whole cluster b
 follow, neighbours that begin alike are compared, and matches are extended to the left and right.
 Long matches come out whole because those of successive suffixes overlap.
 
-The sort spreads the suffixes of a very common passage over many tasks; only the rows at the edge
-of a task's range are compared once more, together.
+The sort spreads the suffixes of a very common passage over many tasks. A passage that goes on in
+another task has the same words on the right as the first or last suffix of its own task, because
+all suffixes between share them. Each task gives a key to every such passage, one row for all its
+documents if it found several, and the keys are compared over the whole cluster.
 """
 
 from __future__ import annotations
@@ -103,16 +105,19 @@ def _chained(symbols: np.ndarray) -> np.ndarray:
     return out
 
 
-def _extend(start: np.ndarray, right: np.ndarray, left: np.ndarray, rows: np.ndarray, ids: np.ndarray):
+def _extend(start: np.ndarray, right: np.ndarray, left: np.ndarray, rows: np.ndarray, ids: np.ndarray, reach: np.ndarray):
     """Extend matching suffixes; returns words gained to the left and right (-1: no match), and the other id.
 
+    Also returns the passages that other tasks may hold, those with at most ``reach`` words on the
+    right: position, words to the left, key, and smallest and largest row and id.
+
     A long enough passage around a suffix begins 0, 1, 2, ... words before it. For each of these
     beginnings the suffixes are sorted by the passage, and equal neighbours from different
     documents match. All beginnings together give the whole match on both sides.
     """
     n, width = len(start), right.shape[1]
     less, more, match = np.full(n, -1), np.full(n, -1), np.full(n, np.iinfo(np.int64).max)
-    before, after = _chained(left), _chained(right)
+    before, after, shared = _chained(left), _chained(right), [np.empty((7, 0), dtype=np.int64)]
     for back in range(width + 1):
         here = np.flatnonzero((before[back] != 0) & (after[width - back] != 0))
         passage = words.mix(start[here].view(np.uint64) ^ before[back][here]) + after[width - back][here]
@@ -122,25 +127,38 @@ def _extend(start: np.ndarray, right: np.ndarray, left: np.ndarray, rows: np.nda
         if not len(first):
             continue
         size = np.diff(np.append(first, len(here)))
-        several = np.repeat(np.minimum.reduceat(rows[here], first) != np.maximum.reduceat(rows[here], first), size)
-        low, high = (np.repeat(pick.reduceat(ids[here], first), size) for pick in (np.minimum, np.maximum))
+        a, b, low, high = (np.repeat(pick.reduceat(of[here], first), size) for of in (rows, ids) for pick in (np.minimum, np.maximum))
+        several = a != b
+        told = ~several
+        told[first] = True
+        told &= reach[here] >= width - back
+        shared.append(np.stack([x[told] for x in (here, np.full(len(here), back), passage.view(np.int64), a, b, low, high)]))
         own, low, high = here[several], low[several], high[several]
         less[own] = back
         more[own] = np.maximum(more[own], width - back)
         match[own] = np.minimum(match[own], np.where(low == ids[own], high, low))
-    return less, more, match
+    return less, more, match, np.concatenate(shared, axis=1)
 
 
 def _match(window: int, prefix: int):
-    def spans(part: pa.Table) -> pa.RecordBatch:
+    def spans(part: pa.Table, edges: list[dict]) -> Iterator[pa.RecordBatch]:
         start, rows, word, ids = (part[c].to_numpy() for c in ("start", "row", "word", "id"))
         right, left = (np.frombuffer(b"".join(part[c].to_pylist()), dtype=np.uint16).reshape(len(part), window - 1)
                        for c in ("right", "left"))
-        less, more, match = _extend(start, right, left, rows, ids)
+        reach = np.full(len(part), -1)
+        for edge in edges:
+            own = np.flatnonzero(start == edge["start"])
+            same = right[own] == np.frombuffer(edge["right"], dtype=np.uint16)
+            reach[own] = np.maximum(reach[own], np.logical_and.accumulate(same, axis=1).sum(axis=1))
+        less, more, match, shared = _extend(start, right, left, rows, ids, reach)
         found = np.flatnonzero(more >= 0)
         columns = [rows[found], ids[found], word[found] - less[found], word[found] + prefix + more[found], match[found]]
-        return pa.RecordBatch.from_arrays(
-            [*(pa.array(c.astype(np.int64)) for c in columns), pa.nulls(len(found), _EDGE)], _SPAN_NAMES)
+        yield pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int64)) for c in columns),
+                                          *[pa.nulls(len(found), pa.int64())] * 5], _SPAN_NAMES)
+        at, back, *keys = shared
+        first = word[at] - back
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (rows[at], ids[at], first, first + prefix + window - 1)),
+                                          pa.nulls(len(at), pa.int64()), *map(pa.array, keys)], _SPAN_NAMES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, edges = None, []
@@ -148,23 +166,19 @@ def _match(window: int, prefix: int):
             if not len(batch):
                 continue
             rows = pa.Table.from_batches([batch])
-            edges = edges or rows.slice(0, 2).to_pylist()
+            edges = edges or rows.slice(0, 1).to_pylist()
             held = rows if held is None else pa.concat_tables([held, rows])
             last = int(np.searchsorted(held["start"].to_numpy(), held["start"][-1].as_py()))
             if last >= CHUNK:  # suffixes that begin alike stay together
-                yield spans(held.slice(0, last))
+                yield from spans(held.slice(0, last), edges)
                 held = held.slice(last)
         if held is not None:
-            yield spans(held)
-            edges += held.slice(max(0, len(held) - 2)).to_pylist()
-            yield pa.RecordBatch.from_arrays([*[pa.nulls(len(edges), pa.int64())] * 5, pa.array(edges, _EDGE)], _SPAN_NAMES)
+            yield from spans(held, edges + held.slice(len(held) - 1).to_pylist())
     return run
 
 
-_EDGE = pa.struct([("start", pa.int64()), ("right", pa.binary()), ("left", pa.binary()), ("row", pa.int64()),
-                   ("word", pa.int32()), ("id", pa.int64())])
-_SPAN_NAMES = ["row", "id", "first", "last", "match", "edge"]
-SPAN = "row long, id long, first long, last long, match long, edge struct<" + CONTEXT.replace(" ", ":").replace(",:", ",") + ">"
+_SPAN_NAMES = ["row", "id", "first", "last", "match", "key", "low_row", "high_row", "low_id", "high_id"]
+SPAN = ", ".join(f"{name} long" for name in _SPAN_NAMES)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -189,10 +203,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     contexts = rows.join(chosen, "row").select("row", "id", "text", "words") \
         .mapInArrow(_contexts(window, prefix), CONTEXT)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    match = _match(window, prefix)
-    spans = stored(contexts.repartitionByRange(tasks, *ORDER).sortWithinPartitions(*ORDER).mapInArrow(match, SPAN), "spans")
-    at_edges = spans.where("edge IS NOT NULL").select("edge.*").repartition(1).sortWithinPartitions(*ORDER)
-    spans = spans.unionByName(at_edges.mapInArrow(match, SPAN)).where("edge IS NULL")
+    spans = stored(contexts.repartitionByRange(tasks, *ORDER).sortWithinPartitions(*ORDER)
+                   .mapInArrow(_match(window, prefix), SPAN), "spans")
+    same = Window.partitionBy("key")  # a row for each task, or for each place within one document
+    low, high = F.min("low_id").over(same), F.max("high_id").over(same)
+    across = spans.where("key IS NOT NULL").select(
+        "row", "id", "first", "last", F.when(low == F.col("id"), high).otherwise(low).alias("match"),
+        (F.min("low_row").over(same) != F.max("high_row").over(same)).alias("several")).where("several").drop("several")
+    spans = spans.where("key IS NULL").select(*across.columns).unionByName(across)
 
     own = Window.partitionBy("row", "id").orderBy("first", "last")
     before = own.rowsBetween(Window.unboundedPreceding, -1)

@@ -108,6 +108,17 @@ def test_repeated_passages_match_brute_force(spark, min_words):
     assert all(r["match_id"] != r["id"] for r in found)
 
 
+def test_passages_around_a_very_common_line_are_found(spark):
+    rng = random.Random(9)
+    line = words(rng, 40)
+    rows, own = [], []
+    for i in range(1600):
+        own = own if i % 2 else words(rng, 12)
+        rows.append((i, " ".join([f"a{i}"] * 10 + own + line + [f"b{i}"] + words(rng, 30)), "x", None))
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert {(r["id"], r["first_word"], r["n_words"], r["match_id"]) for r in found} == {(i, 10, 52, i ^ 1) for i in range(1600)}
+
+
 def test_vector_links_match_brute_force(spark):
     rng = random.Random(1)
     vectors = [None, [], [0.0] * 8, [float("nan")] + [1.0] * 7, [None] + [1.0] * 7, [1.0, 2.0], [2.0, 4.0]]
