@@ -92,6 +92,19 @@ def test_batch_ingest_adds_each_file_once(spark):
     assert read_bronze(spark, out).count() == 5
 
 
+def test_a_large_country_feed_is_written_by_several_tasks(spark):
+    content = "Entity,Code,Year,Solar_Capacity\n" + "".join(f"Land {i % 50},L,{1900 + i // 50},1\n" for i in range(5000))
+    out = f"{tempfile.mkdtemp()}/bronze"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest_files(spark, spark.createDataFrame([("/land/installed_solar/z.csv", T1, content)], FILES_SCHEMA), "country", out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = read_bronze(spark, out)
+    assert rows.count() == 5000
+    assert rows.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_later_files_add_columns(spark):
     out = tempfile.mkdtemp(prefix="bronze-")
     later = [("/land/solar/real/d.csv", T2, "Nombre;Tension;valor\nF;220;1\n"),
