@@ -10,15 +10,15 @@ def with_positions(df: DataFrame, group: list[str], order: list[str], size: str
                    buckets: int | None = None) -> DataFrame:
     """Add ``position``, the rows before each row in its group, and ``before``, the sum of their ``size``.
 
-    Rows are ordered by a hash of the ``order`` columns. The hash also deals a group over buckets:
+    Rows are ordered by a hash of the ``order`` columns. Ranges of the hash also deal a group over buckets:
     a window numbers the rows of one bucket, and the totals of the buckets before it are added.
-    So a group that holds most of the table spreads over all tasks. By default there are four
-    buckets for each shuffle partition. Without ``size``, ``before`` is the position.
+    So a group that holds most of the table spreads over all tasks. By default there are at least four
+    buckets for each shuffle partition; their number has no effect on the order. Without ``size``, ``before`` is the position.
     """
     spark = df.sparkSession
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     amount = F.col(size) if size else F.lit(1)
-    rows = df.withColumn("_hash", F.xxhash64(*order)).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    rows = df.withColumn("_hash", F.xxhash64(*order)).withColumn("_bucket", F.shiftright("_hash", 64 - max(buckets - 1, 1).bit_length()))
     totals = rows.groupBy(*group, "_bucket").agg(F.count("*").alias("_rows"), F.sum(amount).alias("_size"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*group, "_bucket",

@@ -177,7 +177,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_training_docs: int =
 
     At most ``max_training_docs`` labelled documents are used, chosen by a hash of their id; a fifth
     of them calibrates the thresholds. Null ids and labels are ignored. Without labels of both
-    kinds the model can't tell texts apart and gives them all one score.
+    kinds the model can't tell texts apart and gives them all one score, below ``THRESHOLD``.
     """
     sample = labels.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").cast("int").alias("label")) \
         .orderBy(F.xxhash64("id"), "id").limit(max_training_docs)
@@ -188,7 +188,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_training_docs: int =
     truth = np.array([r["label"] for r in rows], dtype=np.int64)
     model, held = TextCnn(), len(rows) // 5
     if len(set(truth[held:])) < 2:
-        model.out[:] = 0
+        model.out[:], model.offsets[:] = 0, 1
         return model
     model.fit(texts[held:], truth[held:], epochs + 20000 // (len(texts) + 1000))
     model.calibrate(texts[:held], truth[:held]) if len(set(truth[:held])) == 2 else model.calibrate(texts, truth)
@@ -226,7 +226,11 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Pipeline stage: documents that score as toxic go."""
+    """Pipeline stage: documents that score as toxic go.
+
+    Null and empty texts, repeated rows and null ids are scored like any other. Without labels of both kinds every
+    document stays. An empty table gives an empty result.
+    """
     rows, labels = _inputs(docs, base)
     model = spark.sparkContext.broadcast(train_toxicity(rows, labels))
 

@@ -8,11 +8,13 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
+
 from gridcube.llm.mixing import mix_sources, order_by_mixture, plan
 from gridcube.llm.packing import TOKENIZER, pack_documents, pack_kept_documents, shortest_pack_first
 from gridcube.llm.quality import score_quality, text_statistics, train_quality
 from gridcube.llm.sharding import assign_shards, even_tree
-from gridcube.llm.toxicity import score_toxicity, train_toxicity
+from gridcube.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
 from gridcube.llm.warc import read_archives, write_archives
 
 # "id" and "turn" clash with names that the operators use inside
@@ -166,4 +168,32 @@ def test_no_labels_and_empty_tables(spark, tokenizer, tmp_path):
                    read_archives(write_archives(pages, folder), folder)):
         assert result.count() == 0
     some = spark.createDataFrame([(1, "a"), (2, None)], "id long, text string")
-    assert len({r["score"] for r in score_toxicity(some, train_toxicity(some, labels)).collect()}) == 1
+    scores = {r["score"] for r in score_toxicity(some, train_toxicity(some, labels)).collect()}
+    assert len(scores) == 1 and scores.pop() < THRESHOLD
+
+
+@pytest.mark.parametrize("label", [None, 0, 1])
+def test_no_document_goes_without_labels_of_both_kinds(spark, tmp_path, label):
+    labels = [] if label is None else [(i, label, 1) for i in range(300)]
+    spark.createDataFrame(labels, "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(rows(300), SCHEMA)
+    assert drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
+
+
+def test_order_does_not_depend_on_the_number_of_tasks(spark):
+    docs, before = spark.createDataFrame(rows(2000), SCHEMA), spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    for tasks in (3, 8, 20):
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+        found.append(sorted(tuple(r) for r in mix_sources(docs).select("id", "turn", "place").collect() if r["id"] != 4))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+
+
+def test_whole_pipeline(spark, odd):
+    docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, odd).collect()
+    kept = {p["doc_id"] for p in pieces}
+    assert len(kept) > docs.count() / 3 and kept <= {r["doc_id"] for r in docs.collect()}
+    assert all(sum(p["length"] for p in pieces if p["doc_id"] == i) == next(p["doc_tokens"] for p in pieces if p["doc_id"] == i)
+               for i in list(kept)[:50])
