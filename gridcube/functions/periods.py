@@ -9,10 +9,12 @@ from gridcube.functions._util import as_col
 
 
 def hour_from_day_and_hour(day: Column | str, hour: Column | str) -> Column:
-    """The day at the given hour as ``timestamp_ntz``; NULL when either is NULL or hour is not 0-23."""
+    """The day at the given hour as ``timestamp_ntz``; hour 24 is hour 0 of the next day.
+
+    NULL when either is NULL or the hour is not 0-24.
+    """
     d, h = as_col(day), as_col(hour)
-    ts = F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h, F.lit(0), F.lit(0))
-    return F.when(h.between(0, 23), ts)
+    return F.when(h.between(0, 24), d.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=h))
 
 
 def truncate_to_hour(ts: Column | str) -> Column:

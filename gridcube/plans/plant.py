@@ -177,7 +177,7 @@ def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) ->
     of both; the result pairs with coordinated rows on the first non-NULL name and hour, again
     keeping unpaired rows. NULL never equals NULL. Identical rows are kept once.
     """
-    rdc = align_outer(real, reductions, coordinated, ["plant_name", "value_date"], ["value"], ("r", "d", "c"))
+    rdc = align_outer({"r": real, "d": reductions, "c": coordinated}, ["plant_name", "value_date"], ["value"])
     names = [F.col("r_plant_name"), F.col("d_plant_name"), F.col("c_plant_name")]
     record_date = F.coalesce("r_value_date", "d_value_date", "c_value_date")
     return rdc.select(

@@ -22,7 +22,7 @@ def _clean(table: str, hour: str) -> str:
     FROM {table} WHERE Nombre IS NOT NULL"""
 
 
-_REAL_HOUR = "CASE WHEN Hora BETWEEN 0 AND 23 THEN CAST(Fecha AS TIMESTAMP) + to_hours(CAST(Hora AS BIGINT)) END"
+_REAL_HOUR = "CASE WHEN Hora BETWEEN 0 AND 24 THEN CAST(CAST(Fecha AS DATE) AS TIMESTAMP) + to_hours(CAST(Hora AS BIGINT)) END"
 _TRUNC_HOUR = "date_trunc('hour', Fecha)"
 
 

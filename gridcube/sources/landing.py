@@ -2,7 +2,8 @@
 
 A landing file is one row ``(file_path, modification_date, content)``: the whole text of the
 file. ``read_landing_folder`` and ``landing_folder_stream`` produce such rows from a folder;
-a table with the same three columns works as well. Parsing is done with built-in
+a table with the same three columns works as well. Files too long for one row or one task are read by
+``read_landing_lines``, one row per line; every function here takes either form. Parsing is done with built-in
 expressions only: the text is split into lines, line 1 is the header, and every field is
 bound to its column **by header name**, so files whose headers are reordered, extended or
 shortened all land in the same columns. A byte-order mark and CR line ends are ignored.
@@ -15,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from gridcube.sources.tables import stored
+
 FILES_SCHEMA = StructType([
     StructField("file_path", StringType()),
     StructField("modification_date", TimestampType()),
@@ -64,6 +67,29 @@ def landing_folder_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return _files(reader.load(path))
 
 
+def read_landing_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Batch read of every file below ``path``, one row per line: a long file is shared out over many tasks.
+
+    Returns ``file_path, modification_date, line_number, line, header_line``. The lines are first stored as
+    read, since the order of lines is known only within a split. Each split then gets its file's header and the number of lines before
+    it by a join on file and split; both come from one small row per split.
+    """
+    text = stored(spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modification_date"),
+        F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line")), "landing_lines")
+    in_file = Window.partitionBy("file_path").orderBy("_split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    splits = text.groupBy("file_path", "_split").agg(
+        F.count("*").alias("n"), F.min("_id").alias("_first"), F.min_by("line", "_id").alias("line")).select(
+        "file_path", "_split", "_first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"),
+        F.first("line").over(in_file).alias("header_line"))
+    return text.join(splits, ["file_path", "_split"]).select(
+        "file_path", "modification_date", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_number"),
+        "line", "header_line")
+
+
 def _files(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_path"),
                        F.col("_metadata.file_modification_time").alias("modification_date"),
@@ -98,13 +124,22 @@ def split_fields(line: Column, quoted: bool) -> Column:
 def lines(files: DataFrame, quoted: bool) -> DataFrame:
     """One row per line of every file, with its number (1 = header), its text without line-end
     characters, the file's header fields and the line's fields."""
-    header_line = F.regexp_replace(F.regexp_replace(F.substring_index("content", "\n", 1), "\r$", ""), "^\ufeff", "")
-    exploded = files.select("file_path", "modification_date", split_fields(header_line, quoted).alias("header"),
-                            F.posexplode(F.split("content", "\n", -1)).alias("_pos", "_raw"))
-    text = F.regexp_replace(F.col("_raw"), "\r$", "")
-    text = F.when(F.col("_pos") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    return exploded.select("file_path", "modification_date", (F.col("_pos") + 1).cast("int").alias("line_number"),
-                           text.alias("line"), "header", split_fields(text, quoted).alias("fields"))
+    if "content" in files.columns:
+        header = split_fields(_first_line(F.substring_index("content", "\n", 1)), quoted)
+        raw = files.select("file_path", "modification_date", header.alias("header"),
+                           F.posexplode(F.split("content", "\n", -1)).alias("_pos", "line"))
+        number = F.col("_pos") + 1
+    else:
+        header = split_fields(_first_line(F.col("header_line")), quoted)
+        raw, number = files.withColumn("header", header), F.col("line_number")
+    text = F.when(number == 1, _first_line(F.col("line"))).otherwise(F.regexp_replace("line", "\r$", ""))
+    return raw.select("file_path", "modification_date", number.cast("int").alias("line_number"),
+                      text.alias("line"), "header", split_fields(text, quoted).alias("fields"))
+
+
+def _first_line(line: Column) -> Column:
+    """The first line of a file without its line end and byte-order mark."""
+    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
 
 
 def field(name: str) -> Column:
@@ -153,7 +188,7 @@ def plant_bronze_rows(files: DataFrame, others: Sequence[Column] = ()) -> DataFr
     return parsed.select(
         field("Nombre").alias("Nombre"),
         parse_date_time(field("Fecha")).alias("Fecha"),
-        field("Hora").try_cast("int").alias("Hora"),
+        read_as("int", field("Hora")).alias("Hora"),
         field("valor").alias("valor"),
         field("Barra").alias("Barra"),
         feed.alias("feed"),
@@ -173,8 +208,8 @@ def country_bronze_rows(files: DataFrame, others: Sequence[Column] = ()) -> Data
         F.regexp_extract(folder_of(F.col("file_path")), r"([^/]*)$", 1).alias("feed"),
         field("Entity").alias("Entity"),
         field("Code").alias("Code"),
-        field("Year").try_cast("int").alias("Year"),
-        *[field(m).try_cast("double").alias(m) for m in COUNTRY_MEASURES],
+        read_as("int", field("Year")).alias("Year"),
+        *[read_as("double", field(m)).alias(m) for m in COUNTRY_MEASURES],
         field("Source_note").alias("Source_note"),
         "modification_date",
         "file_path",
@@ -189,7 +224,10 @@ def _is_quoted(path: Column) -> Column:
 def file_headers(files: DataFrame) -> DataFrame:
     """Per landing file: folder, modification time and header fields."""
     known = files.where(is_plant_file(F.col("file_path")) | is_country_file(F.col("file_path")))
-    line = F.regexp_replace(F.regexp_replace(F.substring_index("content", "\n", 1), "\r$", ""), "^\ufeff", "")
+    if "content" in known.columns:
+        line = _first_line(F.substring_index("content", "\n", 1))
+    else:
+        known, line = known.where("line_number = 1"), _first_line(F.col("line"))
     header = F.when(_is_quoted(F.col("file_path")), split_fields(line, True)).otherwise(split_fields(line, False))
     return known.select("file_path", folder_of(F.col("file_path")).alias("folder"), "modification_date",
                         header.alias("header"))
@@ -226,6 +264,9 @@ def bad_lines(files: DataFrame) -> DataFrame:
 
 # Candidate column types, tried in this order; the first that reads every non-empty value wins.
 TYPE_CANDIDATES = ["int", "bigint", "double", "date", "timestamp"]
+# Text that counts as a number. A cast alone would also read codes such as '12D' and '5f', and padded text.
+WHOLE = r"^[+-]?[0-9]+\z"
+FRACTION = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def read_as(kind: str, value: Column) -> Column:
@@ -236,7 +277,7 @@ def read_as(kind: str, value: Column) -> Column:
         return F.try_to_date(value, "yyyy-MM-dd")
     if kind == "timestamp":
         return F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return value.try_cast(kind)
+    return F.when(value.rlike(FRACTION if kind == "double" else WHOLE), value.try_cast(kind))
 
 
 def infer_types(files: DataFrame) -> DataFrame:

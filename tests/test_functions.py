@@ -69,9 +69,15 @@ def test_measure_and_row_keys_treat_null_as_empty(spark):
 
 
 def test_hour_from_day_and_hour_rejects_out_of_range(spark):
-    df = spark.createDataFrame([(dt.date(2025, 1, 31), h) for h in (0, 23, 24, -1, None)], "d date, h int")
+    df = spark.createDataFrame([(dt.date(2025, 1, 31), h) for h in (0, 23, 24, 25, -1, None)], "d date, h int")
     got = [r[0] for r in df.select(hour_from_day_and_hour("d", "h")).collect()]
-    assert got == [dt.datetime(2025, 1, 31, 0), dt.datetime(2025, 1, 31, 23), None, None, None]
+    assert got == [dt.datetime(2025, 1, 31, 0), dt.datetime(2025, 1, 31, 23), dt.datetime(2025, 2, 1), None, None, None]
+
+
+def test_hour_24_of_the_last_day_of_a_year(spark):
+    df = spark.createDataFrame([(dt.date(2024, 12, 31), 24), (dt.date(2024, 2, 28), 24), (None, 24)], "d date, h int")
+    got = [r[0] for r in df.select(hour_from_day_and_hour("d", "h")).collect()]
+    assert got == [dt.datetime(2025, 1, 1), dt.datetime(2024, 2, 29), None]
 
 
 def test_truncate_to_hour_keeps_wall_clock(spark):

@@ -4,9 +4,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from gridcube.sources.bronze import ingest_files, read_bronze
+from gridcube.sources.bronze import ingest_files, ingest_folder, read_bronze
 from gridcube.sources.landing import (
     FILES_SCHEMA,
     bad_lines,
@@ -16,6 +17,7 @@ from gridcube.sources.landing import (
     landing_folder_stream,
     plant_bronze_rows,
     read_landing_folder,
+    read_landing_lines,
 )
 from gridcube.streaming.ingest import read_ingested, run_ingest
 
@@ -73,6 +75,51 @@ def test_bad_lines_and_header_drift(spark):
     assert drift["b.csv"].added == ["Barra"] and drift["b.csv"].reordered is True
 
 
+def test_codes_are_not_numbers(spark):
+    text = "Nombre;Fecha;Hora;valor;Barra;Nivel\nA;2025-06-01;3;12D; 12 ;1e3\nB;2025-06-01;+4;5f;7;.5\n"
+    made_up = spark.createDataFrame([("/l/solar/real/a.csv", T1, text)], FILES_SCHEMA)
+    types = {r.column_name: r.inferred_type for r in infer_types(made_up).collect()}
+    assert types == {"Nombre": "string", "Fecha": "date", "Hora": "int", "valor": "string", "Barra": "string", "Nivel": "double"}
+
+
+@pytest.fixture(params=["4k", "64m"])
+def long_files(spark, tmp_path, request):
+    """A folder of files, one of them far longer than a split; the header returns within it."""
+    header = BOM + "Nombre;Fecha;Hora;valor\r\n"
+    body = "".join(f"Peña {i};2025-06-01;{i % 24};{i},5\r\n" + ("\n" if i % 97 == 0 else "") + ("short\r\n" if i % 501 == 0 else "")
+                   for i in range(3000))
+    texts = {"solar/real/long.csv": header + body + header[1:] + body, "solar/real/one.csv": header[1:].strip(),
+             "eolic/coor/b.csv": "valor;Nombre;Barra;Fecha\n2;C;X1;2025-06-02\n\n",
+             "installed_solar/x.csv": 'Entity,Code,Year,Solar_Capacity\nChile,CHL,2020,1\n"Korea, South",KOR,2020,2'}
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(f"{tmp_path}/{name}"), exist_ok=True)
+        with open(f"{tmp_path}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield f"{tmp_path}"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_of_split_files_equal_whole_files(spark, long_files, tmp_path):
+    path = f"{long_files}/{{solar/real,eolic/coor,installed_solar}}/*"
+    whole, split = read_landing_folder(spark, path), read_landing_lines(spark, path)
+    for rows in (plant_bronze_rows, country_bronze_rows, bad_lines, header_drift, infer_types):
+        assert sorted(map(repr, rows(split).collect())) == sorted(map(repr, rows(whole).collect())), rows
+    if spark.conf.get("spark.sql.files.maxPartitionBytes") == "4k":
+        assert spark.read.text(f"{long_files}/solar/real/long.csv").rdd.getNumPartitions() > 20
+
+
+def test_folder_ingest_reads_each_file_once(spark, long_files):
+    path, bronze = f"{long_files}/solar/real/*", f"{long_files}/bronze"
+    for _ in range(2):
+        ingest_folder(spark, path, "plant", bronze)
+    expected = plant_bronze_rows(read_landing_folder(spark, path))
+    found = read_bronze(spark, bronze)
+    assert found.count() == expected.count() > 6000
+    assert found.select(*expected.columns).exceptAll(expected).count() == 0
+
+
 def test_infer_types(spark):
     types = {(r.folder.split("/")[-1], r.column_name): (r.files, r.inferred_type)
              for r in infer_types(files(spark)).collect()}
