@@ -36,7 +36,7 @@ from gridcube.functions import (
 from gridcube.operators.changes import greatest_value_by_key, latest_by_key
 from gridcube.operators.modeling import align_outer, presence_link
 from gridcube.operators.quality import expect_or_drop
-from gridcube.operators.analytics import period_means
+from gridcube.operators.analytics import add_sums, means_of_sums, measure_sums, period_means
 from gridcube.sources.tables import PLANT_TABLES, read_table, stored
 
 # Load time used by the reproducible reports; any instant after 2024-01-01 passes the rules.
@@ -206,23 +206,48 @@ def rollup(sat: DataFrame, period: str = "hour", scale: int | None = None, keep:
     year). Means skip NULLs and give 0.0 for an all-NULL group. With ``scale`` the means are
     rounded half to even and the difference is taken from the rounded means.
     """
+    name, key = period_key(period, "record_date")
+    keys = {"hash_measure_key": F.col("hash_measure_key"), name: key, **{k: F.col(k) for k in keep}}
+    return with_difference(period_means(sat, keys, MEANS, fill=0.0, scale=scale), name, keep)
+
+
+def period_key(period: str, time: str) -> tuple[str, Column]:
+    """Name and value of the column that tells the periods of a rollup apart; ``time`` is an hour or a day."""
     if period == "hour":
-        key, name = F.col("record_date"), "record_date"
-    elif period == "day":
-        key, name = F.to_date("record_date"), "record_day"
-    elif period == "month":
-        key, name = month_label("record_date"), "date_"
-    elif period == "week":
-        key, name = week_label("record_date"), "date_"
-    elif period == "iso_week":
-        key, name = week_label("record_date", iso_year=True), "date_"
-    else:
-        raise ValueError(f"unknown period {period!r}")
-    means = period_means(sat, ["hash_measure_key", key.alias(name), *keep], MEANS, fill=0.0, scale=scale)
-    return means.select("hash_measure_key", name, *MEANS,
+        return "record_date", F.col(time)
+    if period == "day":
+        return "record_day", F.to_date(time)
+    if period == "month":
+        return "date_", month_label(time)
+    if period in ("week", "iso_week"):
+        return "date_", week_label(time, iso_year=period == "iso_week")
+    raise ValueError(f"unknown period {period!r}")
+
+
+def with_difference(means: DataFrame, period: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of a rollup from its means."""
+    return means.select("hash_measure_key", period, *MEANS,
                         (F.col("avg_real") - F.col("avg_coordinated")).alias("diff_real_coordinated"), *keep)
 
 
+def day_sums(sat: DataFrame, weight: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """What the means of satellite rows are made of, per measure key and calendar day."""
+    return measure_sums(sat, ["hash_measure_key", F.to_date("record_date").alias("record_day"), *keep], MEANS, weight)
+
+
+def rollup_of_sums(sums: DataFrame, period: str, scale: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``rollup`` over days or longer periods from added-up ``day_sums``, without the satellite."""
+    name, key = period_key(period, "record_day")
+    parts = add_sums(sums, ["hash_measure_key", key.alias(name), *keep], MEANS)
+    return with_difference(means_of_sums(parts, ["hash_measure_key", name, *keep], MEANS, 0.0, scale), name, keep)
+
+
+def satellite_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Satellite rows that only one side has, with ``change`` 1 where they are new and -1 where they are gone."""
+    both = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+    return both.groupBy(*before.columns).agg(F.sum("change").alias("change")).where("change <> 0")
+
+
 def deviation_report(daily: DataFrame, scale: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per measure key and hour: real minus coordinated, absolute and as a percentage of real."""
     diff = F.col("diff_real_coordinated")
@@ -237,8 +262,8 @@ def deviation_report(daily: DataFrame, scale: int = 2, keep: tuple[str, ...] = (
 
 def deviation_by_plant(sat: DataFrame, scale: int = 2) -> DataFrame:
     """Hourly deviation per cleaned plant name, whatever feeds the hour was found in."""
-    plant = F.coalesce("real_name", "reduction_name", "coordinated_name").alias("plant_name")
-    means = period_means(sat, [plant, "record_date"],
+    plant = F.coalesce("real_name", "reduction_name", "coordinated_name")
+    means = period_means(sat, {"plant_name": plant, "record_date": F.col("record_date")},
                          {"avg_real": "plant_value", "avg_coordinated": "coordinated_value"}, fill=0.0)
     diff = F.col("avg_real") - F.col("avg_coordinated")
     return means.select("plant_name", "record_date", "avg_real", "avg_coordinated",

@@ -99,10 +99,13 @@ FROM flags"""
 SATELLITE_MEASURES_SQL = _with_satellite() + "\nSELECT * FROM satellite"
 
 
+def _mean(measure: str) -> str:
+    return f"coalesce(CAST(sum(CAST({measure} AS DECIMAL(28, 8))) AS DOUBLE) / nullif(count({measure}), 0), 0.0)"
+
+
 def _rollup(label: str, scale: bool, coordinated: str = "name", prefix: str = "",
             tables: tuple[str, str, str] = ("plant_real", "plant_reductions", "plant_coordinated")) -> str:
-    means = ["coalesce(avg(plant_value), 0.0)", "coalesce(avg(reduction_value), 0.0)",
-             "coalesce(avg(coordinated_value), 0.0)"]
+    means = [_mean("plant_value"), _mean("reduction_value"), _mean("coordinated_value")]
     if scale:
         means = [_ROUND.format(x=m) for m in means]
     return _with_satellite(coordinated, prefix, tables) + f""",
@@ -146,7 +149,7 @@ PLANT_DEVIATION_HOURLY_SQL = _deviation("hourly")
 DEVIATION_BY_PLANT_SQL = _with_satellite("hourly") + f""",
 grouped AS (
   SELECT coalesce(real_name, reduction_name, coordinated_name) AS plant_name, record_date,
-         coalesce(avg(plant_value), 0.0) AS avg_real, coalesce(avg(coordinated_value), 0.0) AS avg_coordinated
+         {_mean('plant_value')} AS avg_real, {_mean('coordinated_value')} AS avg_coordinated
   FROM satellite GROUP BY 1, 2)
 SELECT plant_name, record_date, avg_real, avg_coordinated,
        {_ROUND.format(x='avg_real - avg_coordinated')} AS value_,
