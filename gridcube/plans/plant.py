@@ -299,41 +299,45 @@ def link_sources(spark: SparkSession, base: str, run_time: dt.datetime | None =
     return stored(link(names["real"], names["reductions"], names["coordinated"], run_time), "link_sources")
 
 
-def satellite_measures(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME,
-                       coordinated_keyed: str = "name") -> DataFrame:
-    h = hubs(spark, base, run_time, coordinated_keyed)
-    return stored(satellite(h["real"], h["reductions"], h["coordinated"]), "satellite_measures")
+def planned_satellite(spark: SparkSession, base: str, coordinated_keyed: str = "name") -> DataFrame:
+    """The satellite as part of a larger plan, not stored."""
+    h = hubs(spark, base, coordinated_keyed=coordinated_keyed)
+    return satellite(h["real"], h["reductions"], h["coordinated"])
+
+
+def satellite_measures(spark: SparkSession, base: str) -> DataFrame:
+    return stored(planned_satellite(spark, base), "satellite_measures")
 
 
 def rollup_monthly(spark: SparkSession, base: str) -> DataFrame:
-    return stored(rollup(satellite_measures(spark, base), "month"), "rollup_monthly")
+    return stored(rollup(planned_satellite(spark, base), "month"), "rollup_monthly")
 
 
 def rollup_daily(spark: SparkSession, base: str) -> DataFrame:
-    return stored(rollup(satellite_measures(spark, base), "hour"), "rollup_daily")
+    return stored(rollup(planned_satellite(spark, base), "hour"), "rollup_daily")
 
 
 def rollup_weekly(spark: SparkSession, base: str) -> DataFrame:
-    return stored(rollup(satellite_measures(spark, base), "week", scale=2), "rollup_weekly")
+    return stored(rollup(planned_satellite(spark, base), "week", scale=2), "rollup_weekly")
 
 
 def rollup_calendar_daily(spark: SparkSession, base: str) -> DataFrame:
-    return rollup(satellite_measures(spark, base), "day")
+    return rollup(planned_satellite(spark, base), "day")
 
 
 def rollup_weekly_iso_year(spark: SparkSession, base: str) -> DataFrame:
-    return rollup(satellite_measures(spark, base), "iso_week", scale=2)
+    return rollup(planned_satellite(spark, base), "iso_week", scale=2)
 
 
 def deviation(spark: SparkSession, base: str) -> DataFrame:
     """Hourly real-vs-coordinated deviation per measure key, over the name-keyed coordinated hub."""
-    return stored(deviation_report(rollup(satellite_measures(spark, base), "hour")), "deviation_report")
+    return stored(deviation_report(rollup(planned_satellite(spark, base), "hour")), "deviation_report")
 
 
 def plant_deviation_hourly(spark: SparkSession, base: str) -> DataFrame:
     """The deviation report with the coordinated hub keyed per hour."""
-    return deviation_report(rollup(satellite_measures(spark, base, coordinated_keyed="hourly"), "hour"))
+    return deviation_report(rollup(planned_satellite(spark, base, coordinated_keyed="hourly"), "hour"))
 
 
 def plant_deviation_by_name(spark: SparkSession, base: str) -> DataFrame:
-    return deviation_by_plant(satellite_measures(spark, base, coordinated_keyed="hourly"))
+    return deviation_by_plant(planned_satellite(spark, base, coordinated_keyed="hourly"))
