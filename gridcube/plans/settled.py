@@ -19,13 +19,11 @@ from gridcube.plans.plant import plant_feeds, reading_hour
 from gridcube.sources.tables import stored
 
 
-def settled_hours(feeds: dict[str, DataFrame]) -> DataFrame:
-    """One row per feed, plant (match key of its name) and hour: energy and number of readings.
+READING = ["feed", "plant", "hour", "_time"]
 
-    Rows without plant, reading time or value are left out. Within a file, rows of one plant and
-    reading time with equal value count once. Quarter-hours and the units of an aggregate label
-    add up.
-    """
+
+def usable_readings(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Rows of all feeds that have a plant (match key of its name), a reading time and a value."""
     parts = []
     for feed, df in feeds.items():
         hour = reading_hour(df, feed)
@@ -34,15 +32,25 @@ def settled_hours(feeds: dict[str, DataFrame]) -> DataFrame:
             (hour if feed == "real" else F.col("Fecha").cast("timestamp_ntz")).alias("_time"),
             parse_decimal_comma("valor").alias("_value"), "file_path", "modification_date",
         ).where(F.col("plant").isNotNull() & F.col("_time").isNotNull() & F.col("_value").isNotNull()))
-    reading = ["feed", "plant", "hour", "_time"]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def settled_hours(feeds: dict[str, DataFrame]) -> DataFrame:
+    """One row per feed, plant and hour: energy and number of readings.
+
+    Rows without plant, reading time or value are left out. Within a file, rows of one plant and
+    reading time with equal value count once. Quarter-hours and the units of an aggregate label
+    add up.
+    """
     # The first two aggregations shrink on the map side, so a label with very many rows is never
     # gathered raw; only one row per reading and file reaches the last, shared partitioning.
-    distinct = reduce(DataFrame.unionByName, parts).groupBy(*reading, "file_path", "_value").agg(
+    # That partitioning leaves out the feed, so reports that line up the feeds per plant and hour need no other.
+    distinct = usable_readings(feeds).groupBy(*READING, "file_path", "_value").agg(
         F.max("modification_date").alias("_file_time"))
-    per_file = distinct.groupBy(*reading, "file_path").agg(
+    per_file = distinct.groupBy(*READING, "file_path").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_sum"), F.max("_file_time").alias("_file_time"))
     winner = F.max(F.struct("_n", "_file_time", "file_path", "_sum")).alias("_w")
-    chosen = per_file.repartition("feed", "plant", "hour").groupBy(*reading).agg(winner)
+    chosen = per_file.repartition("plant", "hour").groupBy(*READING).agg(winner)
     return chosen.groupBy("feed", "plant", "hour").agg(
         F.sum("_w._sum").alias("value"), F.sum("_w._n").alias("readings"))
 

@@ -10,7 +10,7 @@ def _readings(feed: str, hour: str, time: str) -> str:
   FROM plant_{feed}"""
 
 
-_WITH_SETTLED = f"""
+WITH_SETTLED = f"""
 WITH readings AS ({_readings('real', _REAL_HOUR, _REAL_HOUR)}
   UNION ALL {_readings('reductions', _TRUNC_HOUR, 'Fecha')}
   UNION ALL {_readings('coordinated', _TRUNC_HOUR, 'Fecha')}),
@@ -27,9 +27,9 @@ settled AS (
   SELECT feed, plant, hour, sum(total) AS value, CAST(sum(n) AS BIGINT) AS readings
   FROM ranked WHERE place = 1 GROUP BY feed, plant, hour)"""
 
-PLANT_HOUR_SETTLED_SQL = _WITH_SETTLED + "\nSELECT * FROM settled"
+PLANT_HOUR_SETTLED_SQL = WITH_SETTLED + "\nSELECT * FROM settled"
 
-PLANT_MONTHLY_PERFORMANCE_SQL = _WITH_SETTLED + """,
+PLANT_MONTHLY_PERFORMANCE_SQL = WITH_SETTLED + """,
 months AS (
   SELECT plant, CAST(date_trunc('month', hour) AS DATE) AS month,
          sum(value) FILTER (feed = 'real') AS generated_mwh,
@@ -48,7 +48,7 @@ SELECT m.plant, m.month, generated_mwh, curtailed_mwh, coordinated_mwh,
 FROM months m LEFT JOIN compared c ON m.plant = c.plant AND m.month = c.month"""
 
 # Every hour between first and last reading, less those with a row, grouped into unbroken stretches.
-MISSING_HOURS_SQL = _WITH_SETTLED + """,
+MISSING_HOURS_SQL = WITH_SETTLED + """,
 expected AS (
   SELECT feed, plant, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour
   FROM settled WHERE feed <> 'reductions' GROUP BY feed, plant),
