@@ -41,12 +41,12 @@ def _payload(html: str | None) -> bytes:
     return (html or "").encode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One record as a gzip member."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _ID.format(page_id), "WARC-Date": date,
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>" if page_id is None else _ID.format(page_id), "WARC-Date": date,
         # an address may hold anything; line breaks would end the field
         "WARC-Target-URI": None if url is None else url.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A"),
         "WARC-Payload-Digest": f"sha1:{digest(payload)}", "Content-Type": "application/http; msgtype=response",
@@ -89,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     Of records with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     page id is a response and the others revisit it. A null html is an empty payload; a null url
     leaves the field out. Rows with the smallest id of their payload are all responses, should ids
-    repeat. Page ids must not be null. Other columns are ignored.
+    repeat. Rows without a page id are responses that nothing refers to. Other columns are ignored.
     """
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1], recursive=True)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
@@ -133,7 +133,8 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _page_of(field: str | None) -> int | None:
-    return None if field is None else int(field[len(_ID) - 3:-1])
+    start, end = _ID.split("{}")
+    return int(field.removeprefix(start).removesuffix(end)) if field and field.startswith(start) else None
 
 
 def _reader(folder: str, payloads: bool):

@@ -197,3 +197,12 @@ def test_whole_pipeline(spark, odd):
     assert len(kept) > docs.count() / 3 and kept <= {r["doc_id"] for r in docs.collect()}
     assert all(sum(p["length"] for p in pieces if p["doc_id"] == i) == next(p["doc_tokens"] for p in pieces if p["doc_id"] == i)
                for i in list(kept)[:50])
+
+
+def test_archives_keep_pages_without_an_id(spark, tmp_path):
+    folder = f"file://{tmp_path}/archives"
+    pages = spark.createDataFrame([(None, "u", "same"), (None, None, None), (7, "u", "same"), (9, "u", "same")],
+                                  "page_id long, url string, html string")
+    found = read_archives(write_archives(pages, folder), folder).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in found) == [
+        (0, "response", 0, 0), (0, "response", 0, 4), (7, "response", 0, 4), (9, "revisit", 7, 4)]
