@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcube.functions.periods import round_half_even
+from gridcube.sources.tables import stored
 
 
 # Measures are summed as decimals, so a sum doesn't depend on the order of the rows and parts of it can be taken away
@@ -72,3 +73,29 @@ def lag_difference(df: DataFrame, partition_by: list[str], order_by: list[str |
     """
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return df.select("*", *[(F.col(src) - F.lag(src).over(w)).alias(out) for out, src in columns.items()])
+
+
+def spread_lag_difference(df: DataFrame, partition_by: list[str], order_by: list[str | Column],
+                          columns: dict[str, str]) -> DataFrame:
+    """``lag_difference`` for keys that may hold most of the table.
+
+    The rows are sorted into ranges of key and order, which share out a large key over all tasks. Each range
+    finds its own previous rows; the first row of a key in a range takes the key's last row from the ranges before.
+    The ranges are stored, so that a task that runs again finds the same rows in them.
+    """
+    order = [c if isinstance(c, Column) else F.col(c) for c in order_by]
+    values = F.struct(*[F.col(src).alias(out) for out, src in columns.items()])
+    ranges = stored(df.repartitionByRange(*partition_by, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    inside = Window.partitionBy(*partition_by, "_range").orderBy(*order)
+    rows = ranges.select("*", F.lag(values).over(inside).alias("_previous"),
+                         (F.row_number().over(inside) == 1).alias("_first"), F.lead(F.lit(True)).over(inside).alias("_more"),
+                         values.alias("_values"))
+    # Only keys cut by a range have an earlier one: at most one row for each range.
+    last = Window.partitionBy(*partition_by).orderBy("_range")
+    carried = rows.where("_more IS NULL").select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(partition_by)], F.col("_range").alias("_at"),
+        F.lag("_values").over(last).alias("_carried")).where("_carried IS NOT NULL")
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(partition_by)]
+    joined = rows.join(F.broadcast(carried), [F.col("_first"), F.col("_range") == F.col("_at"), *same], "left")
+    previous = F.coalesce("_previous", "_carried")
+    return joined.select(*df.columns, *[(F.col(src) - previous[out]).alias(out) for out, src in columns.items()])

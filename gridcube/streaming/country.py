@@ -23,13 +23,30 @@ from gridcube.plans.country import DIMENSION_DDL, DIMENSION_RULES, FACT_PRODUCTI
 from gridcube.operators.quality import conform
 
 
+# State lives on the disks of the executors, so it may outgrow their memory; each batch saves only what it changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def _run(df: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    query = (df.writeStream.format("parquet")
-             .option("path", out_dir)
-             .option("checkpointLocation", checkpoint_dir)
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start())
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        conf.set(key, value)
+    try:
+        # a query keeps the settings it was first started with
+        query = (df.writeStream.format("parquet")
+                 .option("path", out_dir)
+                 .option("checkpointLocation", checkpoint_dir)
+                 .outputMode("append")
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
     query.awaitTermination()
 
 
