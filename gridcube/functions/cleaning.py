@@ -20,10 +20,18 @@ from gridcube.functions._util import as_col
 
 REPLACEMENT_CHAR = "�"
 
+# What names usually hold besides ASCII letters and digits.
+USUAL_OTHERS = " -.ñÑáéíóú" + REPLACEMENT_CHAR
+
 
 def match_key(c: Column | str) -> Column:
-    """Delete everything but ASCII letters and digits, then lower-case. NULL stays NULL."""
-    return F.lower(F.regexp_replace(as_col(c), "[^a-zA-Z0-9]", ""))
+    """Delete everything but ASCII letters and digits, then lower-case. NULL stays NULL.
+
+    A regular expression that replaces is many times slower than plain replacements, which suffice for most names. So it
+    is left to texts that still hold another character after these.
+    """
+    plain = _replace_all(as_col(c), [(char, "") for char in USUAL_OTHERS])
+    return F.lower(F.when(plain.rlike(r"^[a-zA-Z0-9]*\z"), plain).otherwise(F.regexp_replace(plain, "[^a-zA-Z0-9]", "")))
 
 
 def _replace_all(c: Column, pairs: list[tuple[str, str]]) -> Column:

@@ -34,16 +34,18 @@ def plant_names(feeds: dict[str, DataFrame]) -> DataFrame:
     technology likewise; ties go to the least text.
     """
     rows = reduce(DataFrame.unionByName, [df.select("Nombre", "resource") for df in feeds.values()])
-    counted = rows.where(F.col("Nombre").isNotNull()).groupBy("Nombre", "resource").agg(F.count("*").alias("_n")) \
-        .withColumn("plant", match_key("Nombre"))
-
-    def most_frequent(column: str, last: Column) -> DataFrame:
-        totals = counted.groupBy("plant", column).agg(F.sum("_n").alias("_n"))
-        return totals.groupBy("plant").agg(F.min_by(column, F.struct(last, -F.col("_n"), column)).alias(column))
-
-    return most_frequent("Nombre", F.contains("Nombre", F.lit(REPLACEMENT_CHAR))).join(
-        most_frequent("resource", F.col("resource").isNull()), "plant").select(
-        "plant", F.col("Nombre").alias("name"), "resource")
+    counted = rows.where(F.col("Nombre").isNotNull()).groupBy("Nombre", "resource").agg(F.count("*").alias("_n"))
+    # Never NULL, so that a join on the plant doesn't test the match key of every row below the count.
+    texts = counted.select(F.coalesce(match_key("Nombre"), F.lit("")).alias("plant"), "_n", F.explode(F.create_map(
+        F.lit("name"), F.col("Nombre"), F.lit("resource"), F.col("resource"))).alias("_kind", "_text"))
+    totals = texts.groupBy("plant", "_kind", "_text").agg(F.sum("_n").alias("_n"))
+
+    def most_frequent(kind: str, last: Column) -> Column:
+        order = F.when(F.col("_kind") == kind, F.struct(last, -F.col("_n"), "_text"))
+        return F.min_by("_text", order).alias(kind)
+
+    return totals.groupBy("plant").agg(most_frequent("name", F.contains("_text", F.lit(REPLACEMENT_CHAR))),
+                                       most_frequent("resource", F.col("_text").isNull()))
 
 
 def plant_dimension(names: DataFrame, settled: DataFrame) -> DataFrame:

@@ -19,20 +19,26 @@ from gridcube.plans.plant import plant_feeds, reading_hour
 from gridcube.sources.tables import stored
 
 
-READING = ["feed", "plant", "hour", "_time"]
+# The hour comes first, as Spark sorts by this order and compares times faster than texts.
+READING = ["hour", "plant", "feed", "_time"]
 
 
 def usable_readings(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Rows of all feeds that have a plant (match key of its name), a reading time and a value."""
+    """Rows of all feeds that have a plant (match key of its name), a reading time and a value, dealt out by hour.
+
+    Every later step on readings groups them by keys that hold the hour, so the rows move between tasks this once.
+    Even a label that stands for very many units has only its share of them in an hour.
+    """
     parts = []
     for feed, df in feeds.items():
         hour = reading_hour(df, feed)
-        parts.append(df.select(
+        # tested by the name, as a test of the match key would compute it once more for each row
+        parts.append(df.where(F.col("Nombre").isNotNull()).select(
             F.lit(feed).alias("feed"), match_key("Nombre").alias("plant"), hour.alias("hour"),
             (hour if feed == "real" else F.col("Fecha").cast("timestamp_ntz")).alias("_time"),
             parse_decimal_comma("valor").alias("_value"), "file_path", "modification_date",
-        ).where(F.col("plant").isNotNull() & F.col("_time").isNotNull() & F.col("_value").isNotNull()))
-    return reduce(DataFrame.unionByName, parts)
+        ).where(F.col("_time").isNotNull() & F.col("_value").isNotNull()))
+    return reduce(DataFrame.unionByName, parts).repartition("hour")
 
 
 def settled_hours(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -42,15 +48,14 @@ def settled_hours(feeds: dict[str, DataFrame]) -> DataFrame:
     reading time with equal value count once. Quarter-hours and the units of an aggregate label
     add up.
     """
-    # The first two aggregations shrink on the map side, so a label with very many rows is never
-    # gathered raw; only one row per reading and file reaches the last, shared partitioning.
-    # That partitioning leaves out the feed, so reports that line up the feeds per plant and hour need no other.
+    # The greatest struct is found in sorted rows, and the steps that follow use the same order. The greatest bare value would
+    # be kept in a hash table for each step, with the long file names in its keys.
     distinct = usable_readings(feeds).groupBy(*READING, "file_path", "_value").agg(
-        F.max("modification_date").alias("_file_time"))
+        F.max(F.struct("modification_date")).alias("_file_time"))
     per_file = distinct.groupBy(*READING, "file_path").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_sum"), F.max("_file_time").alias("_file_time"))
     winner = F.max(F.struct("_n", "_file_time", "file_path", "_sum")).alias("_w")
-    chosen = per_file.repartition("plant", "hour").groupBy(*READING).agg(winner)
+    chosen = per_file.groupBy(*READING).agg(winner)
     return chosen.groupBy("feed", "plant", "hour").agg(
         F.sum("_w._sum").alias("value"), F.sum("_w._n").alias("readings"))
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gridcube.plans import country, plant, plant_reports
+from gridcube.plans import country, grid, plant, plant_reports, settled
 from tests.test_against_sql import CASES
 
 
@@ -48,6 +48,15 @@ def test_scans_read_only_needed_columns(spark, base):
     assert "modification_date" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_readings_move_between_tasks_once(spark, base):
+    feeds = plant.plant_feeds(spark, base)
+    assert _plan(grid.feeds_side_by_side(settled.settled_hours(feeds))).count("Exchange") == 1
+
+
+def test_plant_names_read_each_feed_once(spark, base):
+    assert _plan(grid.plant_names(plant.plant_feeds(spark, base))).count("FileScan") == 3
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_no_python_evaluation(spark, base, name):
     fn, _ = CASES[name]
