@@ -66,12 +66,11 @@ def monthly_performance(settled: DataFrame) -> DataFrame:
 
     A feed without rows in the month gives NULL, not 0.
     """
-    by_month = settled.withColumn("month", F.trunc(F.to_date("hour"), "month")).repartition("plant", "month")
-    per_hour = by_month.groupBy("plant", "month", "hour").agg(*[
+    per_hour = settled.groupBy("plant", "hour").agg(*[
         F.max(F.when(F.col("feed") == feed, F.col("value"))).alias(f"_{feed}")
         for feed in ("real", "reductions", "coordinated")])
     gap = F.col("_real") - F.col("_coordinated")
-    sums = per_hour.groupBy("plant", "month").agg(
+    sums = per_hour.groupBy("plant", F.trunc(F.to_date("hour"), "month").alias("month")).agg(
         F.sum("_real").alias("generated_mwh"), F.sum("_reductions").alias("curtailed_mwh"),
         F.sum("_coordinated").alias("coordinated_mwh"), F.count(gap).alias("compared_hours"),
         F.avg(gap).alias("bias"), F.avg(F.abs(gap)).alias("mean_abs_deviation"))

@@ -51,6 +51,7 @@ def test_scans_read_only_needed_columns(spark, base):
 def test_readings_move_between_tasks_once(spark, base):
     feeds = plant.plant_feeds(spark, base)
     assert _plan(grid.feeds_side_by_side(settled.settled_hours(feeds))).count("Exchange") == 1
+    assert _plan(settled.monthly_performance(settled.settled_hours(feeds))).count("Exchange") == 2  # and the monthly sums
 
 
 def test_plant_names_read_each_feed_once(spark, base):
