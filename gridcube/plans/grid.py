@@ -110,7 +110,7 @@ def revisions(feeds: dict[str, DataFrame]) -> DataFrame:
     """
     file_value = [*READING, "file_path", "_value"]
     rows = usable_readings(feeds).withColumn("delivery_month", F.trunc(F.to_date("modification_date"), "month")) \
-        .groupBy(*file_value, "delivery_month").agg(F.max("modification_date").alias("_file_time")).repartition("plant", "hour")
+        .groupBy(*file_value, "delivery_month").agg(F.max(F.struct("modification_date")).alias("_file_time"))
 
     def until_now(*keys: str):
         return Window.partitionBy(*keys).orderBy("delivery_month")
@@ -125,7 +125,7 @@ def revisions(feeds: dict[str, DataFrame]) -> DataFrame:
     best = files.select(*READING, "delivery_month", rank.alias("_rank")).groupBy(*READING, "delivery_month").agg(
         F.max("_rank").alias("_rank")).withColumn("_now", F.max("_rank").over(until_now(*READING))["sum"])
     changes = best.withColumn("_before", F.lag("_now", 1, 0.0).over(until_now(*READING))).withColumn(
-        "_first", F.row_number().over(Window.partitionBy("feed", "plant", "hour").orderBy("delivery_month", "_time")) == 1)
+        "_first", F.row_number().over(Window.partitionBy("hour", "plant", "feed").orderBy("delivery_month", "_time")) == 1)
 
     exact = F.col("_now").try_cast("decimal(28,12)") - F.col("_before").try_cast("decimal(28,12)")
     months = changes.groupBy("feed", F.trunc(F.to_date("hour"), "month").alias("reading_month"), "delivery_month").agg(
