@@ -89,12 +89,21 @@ def clean_plant_rows(df: DataFrame, feed: str, run_time: dt.datetime | None = DE
 
     ``keep`` carries extra raw columns through (e.g. ``modification_date`` for sequencing).
     """
-    needed = ["Nombre", "Fecha", "valor", "file_path", "resource", *(["Hora"] if feed == "real" else [])]
-    df = df.select(*dict.fromkeys([*needed, *keep]))
+    return clean_timed_rows(with_reading_hour(df, feed, keep), run_time, keep)
+
+
+def with_reading_hour(df: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The raw columns that a hub needs, with the hour a row reports on as ``value_date``."""
+    return df.select("Nombre", reading_hour(df, feed).alias("value_date"),
+                     *dict.fromkeys(["valor", "file_path", "resource", *keep]))
+
+
+def clean_timed_rows(df: DataFrame, run_time: dt.datetime | None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``clean_plant_rows`` for rows that have their ``value_date``."""
     return df.select(
         sha256_hex("Nombre").alias("hash_key"),
         hub_name("Nombre").alias("plant_name"),
-        reading_hour(df, feed).alias("value_date"),
+        "value_date",
         parse_decimal_comma("valor").alias("value"),
         load_time(run_time).alias("load_date"),
         F.col("file_path").alias("record_source"),
@@ -129,9 +138,15 @@ def build_hub(raw: DataFrame, feed: str, keyed: str = "hourly",
     Rows in and failures per rule are observed under ``metrics_name`` (a fresh name by
     default). Observing also keeps the rules above the cleaning step, so they test the
     cleaned columns instead of recomputing hashes and names in the scan.
+
+    Rows of an hourly hub are dealt out by hour while they are still raw: the hashes are longer than all the rest, hardly any
+    two rows share a key, and the scan of a well packed file would hold all its keys in memory.
     """
     name = metrics_name or f"plant_rules_{feed}_{uuid.uuid4().hex[:8]}"
-    clean = expect_or_drop(clean_plant_rows(raw, feed, run_time), PLANT_RULES, name)
+    rows = with_reading_hour(raw, feed)
+    if keyed == "hourly":
+        rows = rows.repartition("value_date")
+    clean = expect_or_drop(clean_timed_rows(rows, run_time), PLANT_RULES, name)
     return hub_from_clean(clean, keyed)
 
 

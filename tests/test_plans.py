@@ -58,6 +58,11 @@ def test_plant_names_read_each_feed_once(spark, base):
     assert _plan(grid.plant_names(plant.plant_feeds(spark, base))).count("FileScan") == 3
 
 
+def test_hourly_hub_is_dealt_out_before_its_hashes_are_made(spark, base):
+    text = _plan(plant.build_hub(plant.plant_feeds(spark, base)["real"], "real"))
+    assert text.count("Exchange") == 1 and text.rindex("sha2(") < text.index("Exchange")
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_no_python_evaluation(spark, base, name):
     fn, _ = CASES[name]
