@@ -63,6 +63,11 @@ def test_hourly_hub_is_dealt_out_before_its_hashes_are_made(spark, base):
     assert text.count("Exchange") == 1 and text.rindex("sha2(") < text.index("Exchange")
 
 
+def test_hub_keyed_by_name_is_dealt_out_before_its_rows_are_sorted(spark, base):
+    text = _plan(plant.build_hub(plant.plant_feeds(spark, base)["coordinated"], "coordinated", "name"))
+    assert text.rindex("partial_max_by") < text.rindex("Exchange")
+
+
 def test_hourly_deviation_moves_each_feed_once(spark, base):
     text = _plan(plant.rollup(plant.planned_satellite(spark, base, coordinated_keyed="hourly"), "hour"))
     assert text.count("Exchange") == 3
