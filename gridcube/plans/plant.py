@@ -154,12 +154,15 @@ def plant_feeds(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 def hubs(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME,
          coordinated_keyed: str = "name") -> dict[str, DataFrame]:
-    """The three hubs over the feed tables in ``base``."""
+    """The three hubs over the feed tables in ``base``, each dealt out by hour, so that lining them up moves no rows."""
     feeds = plant_feeds(spark, base)
+    coordinated = build_hub(feeds["coordinated"], "coordinated", coordinated_keyed, run_time)
+    if coordinated_keyed == "name":  # one row per spelling, gathered by its hash
+        coordinated = coordinated.repartition("value_date")
     return {
         "real": build_hub(feeds["real"], "real", "hourly", run_time),
         "reductions": build_hub(feeds["reductions"], "reductions", "hourly", run_time),
-        "coordinated": build_hub(feeds["coordinated"], "coordinated", coordinated_keyed, run_time),
+        "coordinated": coordinated,
     }
 
 

@@ -73,6 +73,11 @@ def test_hourly_deviation_moves_each_feed_once(spark, base):
     assert text.count("Exchange") == 3
 
 
+def test_aligned_rows_stay_where_they_are_with_a_hub_keyed_by_name(spark, base):
+    text = _plan(plant.rollup(plant.planned_satellite(spark, base), "hour"))
+    assert text.index("Union") < text.index("Exchange")
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_no_python_evaluation(spark, base, name):
     fn, _ = CASES[name]
