@@ -5,6 +5,7 @@ import os
 import pytest
 
 from gridcube.plans import country, grid, plant, plant_reports, settled
+from gridcube.sources.tables import stored
 from tests.test_against_sql import CASES
 
 
@@ -78,6 +79,13 @@ def test_aligned_rows_stay_where_they_are_with_a_hub_keyed_by_name(spark, base):
     assert text.index("Union") < text.index("Exchange")
 
 
+def test_stored_hubs_move_once_until_the_hourly_means(spark, base):
+    hubs = [stored(hub, "hub") for hub in plant.hubs(spark, base).values()]
+    text = _plan(plant.rollup(plant.satellite(*map(plant.dealt_by_hour, hubs)), "hour"))
+    assert text.count("Exchange") == 3
+    assert all(file.endswith(".zstd.parquet") for hub in hubs for file in hub.inputFiles())
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_no_python_evaluation(spark, base, name):
     fn, _ = CASES[name]
