@@ -88,7 +88,8 @@ def episodes(settled: DataFrame) -> DataFrame:
 
 def coverage(settled: DataFrame, names: DataFrame, panel: DataFrame, entity: str = FOCUS_ENTITY) -> DataFrame:
     """Per technology and year: output of the plants in TWh, the hours it covers and its share of the output of ``entity``."""
-    by_hour = settled.where(F.col("feed") == "real").join(names.select("plant", "resource"), "plant") \
+    # The few plants are sent to the settled hours, which stay where they lie, dealt out by hour.
+    by_hour = settled.where(F.col("feed") == "real").join(F.broadcast(names.select("plant", "resource")), "plant") \
         .groupBy("resource", "hour").agg(F.sum("value").alias("_mwh"))
     by_year = by_hour.groupBy("resource", F.year("hour").alias("year")).agg(
         (F.sum("_mwh") / 1_000_000).alias("plant_twh"), F.count("*").alias("hours"))

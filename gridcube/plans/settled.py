@@ -48,16 +48,19 @@ def settled_hours(feeds: dict[str, DataFrame]) -> DataFrame:
     reading time with equal value count once. Quarter-hours and the units of an aggregate label
     add up.
     """
+    # Spark sorts anew for each step whose keys hold a constant, so the name of a single feed is left out until the end.
+    reading = [key for key in READING if key != "feed" or len(feeds) > 1]
     # The greatest struct is found in sorted rows, and the steps that follow use the same order. The greatest bare value would
     # be kept in a hash table for each step, with the long file names in its keys.
-    distinct = usable_readings(feeds).groupBy(*READING, "file_path", "_value").agg(
+    distinct = usable_readings(feeds).groupBy(*reading, "file_path", "_value").agg(
         F.max(F.struct("modification_date")).alias("_file_time"))
-    per_file = distinct.groupBy(*READING, "file_path").agg(
+    per_file = distinct.groupBy(*reading, "file_path").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_sum"), F.max("_file_time").alias("_file_time"))
     winner = F.max(F.struct("_n", "_file_time", "file_path", "_sum")).alias("_w")
-    chosen = per_file.groupBy(*READING).agg(winner)
-    return chosen.groupBy("feed", "plant", "hour").agg(
+    chosen = per_file.groupBy(*reading).agg(winner)
+    settled = chosen.groupBy(*[key for key in ("feed", "plant", "hour") if key in reading]).agg(
         F.sum("_w._sum").alias("value"), F.sum("_w._n").alias("readings"))
+    return settled if len(feeds) > 1 else settled.select(F.lit(*feeds).alias("feed"), "*")
 
 
 def monthly_performance(settled: DataFrame) -> DataFrame:

@@ -86,6 +86,24 @@ def test_stored_hubs_move_once_until_the_hourly_means(spark, base):
     assert all(file.endswith(".zstd.parquet") for hub in hubs for file in hub.inputFiles())
 
 
+def test_readings_of_a_single_feed_are_not_sorted_for_every_step(spark, base):
+    real = {"real": plant.plant_feeds(spark, base)["real"]}
+    assert _plan(settled.settled_hours(real)).count("Sort [") == 2
+    assert {row.feed for row in settled.settled_hours(real).select("feed").distinct().collect()} == {"real"}
+
+
+def test_settled_hours_stay_where_they_are_for_the_coverage(spark, base):
+    feeds, countries = plant.plant_feeds(spark, base), country.country_feeds(spark, base)
+    panel = country.year_panel(countries, country.dimension(list(countries.values())))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _plan(grid.coverage(settled.settled_hours({"real": feeds["real"]}), grid.plant_names(feeds), panel))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [plant" in text
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_no_python_evaluation(spark, base, name):
     fn, _ = CASES[name]
