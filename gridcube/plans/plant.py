@@ -139,15 +139,29 @@ def build_hub(raw: DataFrame, feed: str, keyed: str = "hourly",
     default). Observing also keeps the rules above the cleaning step, so they test the
     cleaned columns instead of recomputing hashes and names in the scan.
 
-    Rows are dealt out by hour while they are still raw, as the hashes are longer than all the rest. The scan of a well packed
-    file would hold all its rows in memory: hardly any two share an hourly key, and the latest row of a name is found by sorting.
+    Rows of an hourly hub are dealt out by hour while they are still raw, as the hashes are longer than all the rest. The scan
+    of a well packed file would hold all its rows in memory, as hardly any two share an hourly key. For a hub keyed by name, only
+    the readings of each name's latest hour leave the scan.
     """
     name = metrics_name or f"plant_rules_{feed}_{uuid.uuid4().hex[:8]}"
-    rows = with_reading_hour(raw, feed).repartition("value_date")
-    clean = expect_or_drop(clean_timed_rows(rows, run_time), PLANT_RULES, name)
+    rows = with_reading_hour(raw, feed)
+    if keyed == "name":
+        clean = expect_or_drop(clean_timed_rows(rows, run_time, ("Nombre",)), PLANT_RULES, name)
+        return hub_from_clean(of_latest_hour(clean, rows), keyed)
+    clean = expect_or_drop(clean_timed_rows(rows.repartition("value_date"), run_time), PLANT_RULES, name)
     return hub_from_clean(clean, keyed)
 
 
+def of_latest_hour(clean: DataFrame, rows: DataFrame) -> DataFrame:
+    """The cleaned rows that report on the latest hour found for their name in ``rows``; without any hour, all of a name.
+
+    One hour per spelling of a plant's name is gathered and sent to every task, so the other readings needn't be moved or sorted.
+    """
+    latest = rows.where(F.col("Nombre").isNotNull()).groupBy(F.col("Nombre").alias("_name")).agg(F.max("value_date").alias("_latest"))
+    same = (F.col("Nombre") == F.col("_name")) & F.col("value_date").eqNullSafe(F.col("_latest"))
+    return clean.join(F.broadcast(latest), same, "left_semi")
+
+
 def plant_feeds(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {feed: read_table(spark, base, name) for feed, name in PLANT_TABLES.items()}
 
@@ -157,8 +171,8 @@ def hubs(spark: SparkSession, base: str, run_time: dt.datetime | None = DEFAULT_
     """The three hubs over the feed tables in ``base``, each dealt out by hour, so that lining them up moves no rows."""
     feeds = plant_feeds(spark, base)
     coordinated = build_hub(feeds["coordinated"], "coordinated", coordinated_keyed, run_time)
-    if coordinated_keyed == "name":  # one row per spelling, gathered by its hash
-        coordinated = coordinated.repartition("value_date")
+    if coordinated_keyed == "name":  # one row per spelling, gathered by its hash and stored, as the feed is read twice for it
+        coordinated = stored(coordinated, "hub_coordinated").repartition("value_date")
     return {
         "real": build_hub(feeds["real"], "real", "hourly", run_time),
         "reductions": build_hub(feeds["reductions"], "reductions", "hourly", run_time),

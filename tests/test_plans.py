@@ -69,6 +69,11 @@ def test_hub_keyed_by_name_is_dealt_out_before_its_rows_are_sorted(spark, base):
     assert text.rindex("partial_max_by") < text.rindex("Exchange")
 
 
+def test_only_the_latest_readings_of_a_name_are_moved_or_sorted(spark, base):
+    text = _plan(plant.build_hub(plant.plant_feeds(spark, base)["coordinated"], "coordinated", "name"))
+    assert text.rindex("partial_max_by") < text.index("BroadcastHashJoin [Nombre") < text.rindex("Exchange hashpartitioning")
+
+
 def test_hourly_deviation_moves_each_feed_once(spark, base):
     text = _plan(plant.rollup(plant.planned_satellite(spark, base, coordinated_keyed="hourly"), "hour"))
     assert text.count("Exchange") == 3
