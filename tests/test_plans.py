@@ -91,6 +91,14 @@ def test_stored_hubs_move_once_until_the_hourly_means(spark, base):
     assert all(file.endswith(".zstd.parquet") for hub in hubs for file in hub.inputFiles())
 
 
+def test_satellite_in_ranges_moves_the_hubs_once_and_has_the_same_rows(spark, base):
+    hubs = [stored(hub, "hub") for hub in plant.hubs(spark, base).values()]
+    ranged, dealt = plant.satellite(*hubs, in_ranges=True), plant.satellite(*map(plant.dealt_by_hour, hubs))
+    text = _plan(ranged)
+    assert text.count("Exchange") == text.count("Exchange rangepartitioning(value_date") == 1
+    assert ranged.exceptAll(dealt).isEmpty() and dealt.exceptAll(ranged).isEmpty()
+
+
 def test_readings_of_a_single_feed_are_not_sorted_for_every_step(spark, base):
     real = {"real": plant.plant_feeds(spark, base)["real"]}
     assert _plan(settled.settled_hours(real)).count("Sort [") == 2
